@@ -1,0 +1,33 @@
+"""Numeric expressions: truncating casts and the maths used by features and scoring."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def truncate_to_long(c: str | Column) -> Column:
+    """Double → bigint by truncation toward zero; null, NaN and out-of-range values give null."""
+    return _col(c).try_cast("bigint")
+
+
+def sigmoid(c: str | Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-_col(c)))
+
+
+def relu(c: str | Column) -> Column:
+    return F.greatest(F.lit(0.0), _col(c))
+
+
+def round_half_away(c: str | Column, scale: int) -> Column:
+    """Round half away from zero (Spark's ``round`` is HALF_UP on magnitudes, which is the same)."""
+    return F.round(_col(c), scale)
+
+
+def safe_ratio(num: Column, den: Column) -> Column:
+    """num / den, null when den is 0 or null."""
+    return F.try_divide(num.cast("double"), den.cast("double"))
