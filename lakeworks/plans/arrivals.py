@@ -366,13 +366,6 @@ SELECT DISTINCT
 FROM arrival_records
 """
 
-DAILY_ARRIVALS_SQL = f"""
-WITH a AS ({CONVERTED_ARRIVALS_SQL})
-SELECT arrdate AS arrival_date, CAST(sum(count) AS BIGINT) AS total FROM a
-WHERE arrdate BETWEEN DATE '2016-04-01' AND DATE '2016-04-30'
-GROUP BY arrdate ORDER BY arrdate
-"""
-
 TOP_ORIGIN_COUNTRIES_SQL = """
 WITH a AS ({arrivals}), c AS ({countries}),
 lab AS (SELECT TRY_CAST(code AS BIGINT) AS code, min(country) AS country FROM c
