@@ -136,16 +136,22 @@ def join_keys(left: DataFrame, right: DataFrame, left_on: str, right_on: str, ho
 def join_natural_outer(left: DataFrame, right: DataFrame) -> DataFrame:
     """Full outer join on every shared column with null-safe equality; each column appears once.
 
-    m equal rows on the left and n on the right give m·n rows; this is not a set union.
+    m equal rows on the left and n on the right give m·n rows; this is not a set union. Each side
+    is first reduced to its distinct rows with a count (a partial aggregate before the shuffle), so
+    a row repeated millions of times moves as one row; the m·n copies are generated after the join.
     """
     shared = [c for c in left.columns if c in right.columns]
-    lq, rq = left.alias("l"), right.alias("r")
+    lc = left.groupBy(*[F.col(f"`{c}`") for c in left.columns]).agg(F.count(F.lit(1)).alias("__m"))
+    rc = right.groupBy(*[F.col(f"`{c}`") for c in right.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    lq, rq = lc.alias("l"), rc.alias("r")
     cond = reduce(lambda a, b: a & b, [F.col(f"l.`{c}`").eqNullSafe(F.col(f"r.`{c}`")) for c in shared])
     joined = lq.join(rq, cond, "full")
+    copies = F.coalesce(F.col("l.__m"), F.lit(1)) * F.coalesce(F.col("r.__n"), F.lit(1))
     cols = [F.coalesce(F.col(f"l.`{c}`"), F.col(f"r.`{c}`")).alias(c) for c in shared]
     cols += [F.col(f"l.`{c}`") for c in left.columns if c not in shared]
     cols += [F.col(f"r.`{c}`") for c in right.columns if c not in shared]
-    return joined.select(*cols)
+    expanded = joined.select(*cols, F.explode(F.sequence(F.lit(1), copies)).alias("__copy"))
+    return expanded.drop("__copy")
 
 
 def join_lookup_filter(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
