@@ -125,3 +125,35 @@ def running_total(df: DataFrame, value: str, order_by: Sequence[str | Column], p
     """Sum of ``value`` over the current and all earlier rows of each group."""
     w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn(name, F.sum(value).over(w))
+
+
+def running_in_groups(df: DataFrame, group: Sequence[str], order_by: Sequence[str], sums: Sequence[str],
+                      position: str = "k", partitions: int | None = None) -> DataFrame:
+    """1-based position and running sums of ``sums`` within each group, in ``order_by`` order.
+
+    A window partitioned by the group would put a group that holds a third of the data into one
+    task. Instead rows are range-partitioned on (group, order) so a large group spans many tasks;
+    each (task, group) slice is numbered locally, the slice totals (at most one row per task and
+    group) are prefix-summed per group, and the offsets are joined back. Rows equal in every sort
+    key may take their positions in either order.
+    """
+    spark = df.sparkSession
+    keys = _order_cols([*group, *order_by])
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
+    totals = ranged.groupBy("__pid", *group).agg(
+        F.count(F.lit(1)).alias("__cnt"), *[F.sum(s).alias(f"__tot_{s}") for s in sums])
+    before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "__pid", *group, F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"),
+        *[F.coalesce(F.sum(f"__tot_{s}").over(before), F.lit(0)).alias(f"__off_{s}") for s in sums])
+    local = Window.partitionBy("__pid", *group).orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = ranged.select(
+        "*", F.count(F.lit(1)).over(local).alias("__lk"), *[F.sum(s).over(local).alias(f"__run_{s}") for s in sums])
+    joined = numbered.join(offsets, ["__pid", *group])
+    out = joined.withColumn(position, (F.col("__off") + F.col("__lk")).cast("bigint"))
+    for s in sums:
+        out = out.withColumn(f"running_{s}", F.col(f"__off_{s}") + F.col(f"__run_{s}"))
+    drop = ["__pid", "__mid", "__lk", "__off", *[f"__{p}_{s}" for s in sums for p in ("run", "off")]]
+    return out.drop(*drop)
