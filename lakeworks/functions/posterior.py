@@ -90,6 +90,8 @@ def beta_hdi(alpha: float, beta: float, mass: float = 0.94, points: int = 200001
     ``mass``, found by bisection on the level with crossings interpolated between grid points.
     When α = 1 (or β = 1) the density is largest at 0 (or 1), so that end is the bound.
     """
+    if alpha == 1 and beta == 1:
+        return 0.0, mass  # uniform: every interval of width ``mass`` is shortest; take the one at 0
     m = alpha / (alpha + beta)
     sd = math.sqrt(alpha * beta / ((alpha + beta) ** 2 * (alpha + beta + 1)))
     lo_x, hi_x = max(0.0, m - 14 * sd), min(1.0, m + 14 * sd)
@@ -107,20 +109,24 @@ def beta_hdi(alpha: float, beta: float, mass: float = 0.94, points: int = 200001
     cdf /= cdf[-1]
     peak = int(np.argmax(p))
 
+    # The density is unimodal: rising up to the peak and falling after it, so each crossing of a
+    # level is a binary search on one monotone side.
+    rising = p[:peak + 1]
+    falling_rev = p[peak:][::-1]
+
     def bounds(level: float) -> tuple[float, float]:
-        left = peak
-        idx = np.nonzero(p[:peak + 1] < level)[0]
-        if len(idx):
-            i = idx[-1]
-            left = x[i] + (level - p[i]) / (p[i + 1] - p[i]) * (x[i + 1] - x[i])
-        else:
+        j = int(np.searchsorted(rising, level, side="left"))
+        if j == 0:
             left = x[0]
-        idx = np.nonzero(p[peak:] < level)[0]
-        if len(idx):
-            j = peak + idx[0]
-            right = x[j - 1] + (p[j - 1] - level) / (p[j - 1] - p[j]) * (x[j] - x[j - 1])
         else:
+            i = j - 1
+            left = x[i] + (level - p[i]) / (p[i + 1] - p[i]) * (x[i + 1] - x[i])
+        below = int(np.searchsorted(falling_rev, level, side="left"))
+        if below == 0:
             right = x[-1]
+        else:
+            j = len(p) - below
+            right = x[j - 1] + (p[j - 1] - level) / (p[j - 1] - p[j]) * (x[j] - x[j - 1])
         return float(left), float(right)
 
     def inside(level: float) -> float:
