@@ -73,15 +73,18 @@ def bulk_copy(spark: SparkSession, table: str, path: str, columns: Sequence[str]
 def check_constraints(df: DataFrame, primary_key: Sequence[str], not_null: Sequence[str]) -> DataFrame:
     """``(rule, violations, passed)`` for a (composite) key and not-null rules.
 
-    Key violations = rows − distinct key tuples. One aggregate for the not-null rules, one for keys.
+    Key violations = rows − distinct key tuples (null is a key value like any other). One grouped
+    pass on the key with map-side partial counts, then a global sum over the distinct keys.
     """
     key_rule = "key_" + "_".join(primary_key)
-    keys = df.select(*primary_key).distinct().agg(F.count(F.lit(1)).alias("__keys"))
-    base = df.agg(F.count(F.lit(1)).alias("__rows"),
-                  *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in not_null])
-    wide = base.crossJoin(keys).withColumn(key_rule, F.col("__rows") - F.col("__keys"))
+    per_key = df.groupBy(*primary_key).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in not_null])
+    wide = per_key.agg(
+        (F.sum("__rows") - F.count(F.lit(1))).alias(key_rule),
+        *[F.sum(f"not_null_{c}").alias(f"not_null_{c}") for c in not_null])
     names = [key_rule, *[f"not_null_{c}" for c in not_null]]
-    stack = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
+    stack = ", ".join(f"'{n}', CAST(coalesce(`{n}`, 0) AS BIGINT)" for n in names)
     return (wide.selectExpr(f"stack({len(names)}, {stack}) AS (rule, violations)")
             .withColumn("passed", F.col("violations") == 0))
 
