@@ -51,7 +51,7 @@ def catalog_list(spark: SparkSession, db: str) -> DataFrame:
     """
     rows = []
     for t in spark.catalog.listTables(db):
-        for c in spark.catalog.listColumns(t.name, db):
+        for c in spark.catalog.listColumns(f"{db}.{t.name}"):
             rows.append((t.name, c.name, c.dataType.lower(), bool(c.isPartition)))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, is_partition boolean")
 
