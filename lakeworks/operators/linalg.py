@@ -33,38 +33,46 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
-    """Count, means and sample covariance (divisor n − 1) of ``cols`` in one aggregate pass."""
+def _centred_products(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row: ``n``, means ``m{i}`` and centred co-moment sums ``s{i}_{j}`` (i ≤ j).
+
+    Two plain aggregate passes (means, then sums of centred products against the broadcast
+    means) instead of ``covar_samp``: simple sums keep the aggregation inside generated code and
+    centring first keeps the sums accurate when values are large relative to their spread.
+    """
     x = [F.col(c).cast("double") for c in cols]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(v).alias(f"m{i}") for i, v in enumerate(x)]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_samp(x[i], x[j]).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first()
+    means = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v).alias(f"m{i}") for i, v in enumerate(x)])
+    j = df.select(*[v.alias(f"__x{i}") for i, v in enumerate(x)]).crossJoin(F.broadcast(means))
+    d = [F.col(f"__x{i}") - F.col(f"m{i}") for i in range(len(cols))]
+    sums = [F.sum(d[a] * d[b]).alias(f"s{a}_{b}") for a in range(len(cols)) for b in range(a, len(cols))]
+    return j.groupBy("n", *[f"m{i}" for i in range(len(cols))]).agg(*sums)
+
+
+def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
+    """Count, means and sample covariance (divisor n − 1) of ``cols``."""
     d = len(cols)
+    row = _centred_products(df, cols).first()
+    if row is None:
+        return Moments(tuple(cols), 0, np.zeros(d), np.zeros((d, d)))
+    n = int(row["n"])
     mean = np.array([row[f"m{i}"] or 0.0 for i in range(d)], dtype=float)
     cov = np.zeros((d, d))
     for i in range(d):
         for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    return Moments(tuple(cols), int(row["n"]), mean, cov)
+            cov[i, j] = cov[j, i] = (row[f"s{i}_{j}"] or 0.0) / (n - 1) if n > 1 else 0.0
+    return Moments(tuple(cols), n, mean, cov)
 
 
 def covariance_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``row_name, col_name, mean (of row_name), covariance`` for every ordered pair; all in Spark."""
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.avg(x[c]).alias(f"m_{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j >= i:
-                aggs.append(F.covar_samp(x[a], x[b]).alias(f"c_{i}_{j}"))
-    wide = df.agg(*aggs)
+    wide = _centred_products(df, cols)
     cells = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            cov = F.col(f"c_{min(i, j)}_{max(i, j)}")
+            s = F.col(f"s{min(i, j)}_{max(i, j)}")
+            cov = F.when(F.col("n") > 1, s / (F.col("n") - 1))
             cells.append(F.struct(F.lit(a).alias("row_name"), F.lit(b).alias("col_name"),
-                                  F.col(f"m_{i}").alias("mean"), cov.alias("covariance")))
+                                  F.col(f"m{i}").alias("mean"), cov.alias("covariance")))
     return wide.select(F.inline(F.array(*cells)))
 
 
