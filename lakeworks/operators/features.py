@@ -84,9 +84,12 @@ def one_hot(df: DataFrame, col: str, name: str = "onehot") -> DataFrame:
     broadcast and each row finds its slot with ``array_position``.
     """
     cats = df.select(col).distinct().agg(F.array_sort(F.collect_list(col)).alias("__cats"))
+    # Built from zero runs around the one slot, so each row costs one pass over its code.
     j = df.crossJoin(F.broadcast(cats))
-    slot = F.array_position("__cats", F.col(col))
-    code = F.transform("__cats", lambda _v, i: F.when(i + 1 == slot, 1).otherwise(0))
+    slot = F.array_position("__cats", F.col(col)).cast("int")
+    n = F.size("__cats")
+    ones = F.concat(F.array_repeat(F.lit(0), slot - 1), F.array(F.lit(1)), F.array_repeat(F.lit(0), n - slot))
+    code = F.when(F.coalesce(slot, F.lit(0)) > 0, ones).otherwise(F.array_repeat(F.lit(0), n))
     return j.withColumn(name, code.cast("array<int>")).drop("__cats")
 
 
