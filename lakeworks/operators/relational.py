@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,10 +166,25 @@ def join_lookup_filter(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     return fact.join(d, fact[fact_key] == d["__k"], "left_semi")
 
 
-def join_cross_grid(axes: Mapping[str, DataFrame]) -> DataFrame:
-    """Cartesian product of small axis frames (each a single column), e.g. a scoring mesh."""
-    frames = [df.select(F.col(df.columns[0]).alias(name)) for name, df in axes.items()]
-    return reduce(lambda a, b: a.crossJoin(b), frames)
+def mesh_grid(spark: SparkSession, axes: Mapping[str, tuple[float, float, int]],
+              partitions: int | None = None) -> DataFrame:
+    """Every point of an evenly spaced mesh: one column per axis ``name -> (start, stop, num)``.
+
+    The points are generated from one ``range`` of the mesh size by mixed-radix index arithmetic,
+    so no product of frames is formed and the rows are spread over ``partitions`` tasks. Axis values
+    follow ``start + i·(stop − start)/(num − 1)`` (a single point is ``start``).
+    """
+    total = 1
+    for _, _, num in axes.values():
+        total *= num
+    ids = spark.range(0, total, numPartitions=partitions)
+    cols, stride = [], 1
+    for name, (start, stop, num) in reversed(list(axes.items())):
+        step = (stop - start) / (num - 1) if num > 1 else 0.0
+        i = F.floor(F.col("id") / stride) % num
+        cols.append((F.lit(float(start)) + i.cast("double") * F.lit(step)).alias(name))
+        stride *= num
+    return ids.select(*reversed(cols))
 
 
 # ---------------------------------------------------------------- set operations

@@ -113,12 +113,17 @@ def spectrogram(clips: DataFrame) -> DataFrame:
     return fr.select("clip_id", "sr", "frame", stft_magnitude("x").alias("magnitudes"))
 
 
-def decibels(spec: DataFrame) -> DataFrame:
-    """Magnitudes in dB relative to the clip's largest magnitude, floored ``TOP_DB`` below its top."""
-    ref = spec.groupBy("clip_id").agg(F.max(F.array_max("magnitudes")).alias("__ref"))
+def decibels(spec: DataFrame, kind: str = "amplitude", col: str = "magnitudes") -> DataFrame:
+    """Values in dB relative to the clip's largest value, floored ``TOP_DB`` below its top.
+
+    ``kind`` is ``amplitude`` (20·log10, magnitudes) or ``power`` (10·log10, e.g. mel powers); the
+    floor under each value is ``AMIN`` for amplitudes and its square for powers.
+    """
+    factor, amin = {"amplitude": (20.0, AMIN), "power": (10.0, AMIN * AMIN)}[kind]
+    ref = spec.groupBy("clip_id").agg(F.max(F.array_max(col)).alias("__ref"))
     j = spec.join(ref, "clip_id")
-    ref_db = 20.0 * F.log10(F.greatest(F.col("__ref"), F.lit(AMIN)))
-    raw = F.transform("magnitudes", lambda s: 20.0 * F.log10(F.greatest(s, F.lit(AMIN))) - ref_db)
+    ref_db = factor * F.log10(F.greatest(F.col("__ref"), F.lit(amin)))
+    raw = F.transform(col, lambda s: factor * F.log10(F.greatest(s, F.lit(amin))) - ref_db)
     with_db = j.select("clip_id", "frame", raw.alias("__db"))
     top = with_db.groupBy("clip_id").agg(F.max(F.array_max("__db")).alias("__top"))
     return (with_db.join(top, "clip_id")

@@ -24,6 +24,28 @@ BOUNDARY_B = -8.0
 BOUNDARY_NORM = math.sqrt(17) / 32
 
 
+def decision_grid(spark: SparkSession, w: tuple[float, float], b: float, x_axis: tuple[str, float, float, int],
+                  y_axis: tuple[str, float, float, int]) -> tuple[DataFrame, DataFrame]:
+    """Scores an evenly spaced mesh with ``f = w·(x, y) + b`` and finds the boundary on each line.
+
+    Returns ``(mesh, crossings)``: the mesh rows ``x, y, f``, and per x line the y where ``f``
+    changes sign between neighbouring points, by linear interpolation. A line is ``num`` points, so
+    the per-line window is bounded by the mesh resolution, not by any data size.
+    """
+    from pyspark.sql import Window
+
+    from lakeworks.operators.relational import mesh_grid
+
+    (xn, x0, x1, nx), (yn, y0, y1, ny) = x_axis, y_axis
+    mesh = mesh_grid(spark, {xn: (x0, x1, nx), yn: (y0, y1, ny)})
+    scored = mesh.withColumn("f", F.col(xn) * w[0] + F.col(yn) * w[1] + F.lit(b))
+    line = Window.partitionBy(xn).orderBy(yn)
+    prev = scored.select(xn, yn, "f", F.lag(yn).over(line).alias("__py"), F.lag("f").over(line).alias("__pf"))
+    change = prev.where(F.signum("f") != F.signum("__pf"))
+    at = F.col("__py") + (F.col(yn) - F.col("__py")) * (-F.col("__pf")) / (F.col("f") - F.col("__pf"))
+    return scored, change.select(xn, at.alias(f"{yn}_boundary"))
+
+
 def svm_margins(spark: SparkSession, root: str) -> DataFrame:
     p = read_patients(spark, root)
     f = F.col("PlasmaGlucose") * BOUNDARY_W[0] + F.col("BMI") * BOUNDARY_W[1] + F.lit(BOUNDARY_B)

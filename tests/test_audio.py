@@ -151,3 +151,16 @@ def test_wav_decoding_round_trip(spark, tmp_path):
                           ints[:, 0].astype(np.float32) / 32768)
     want = (ints.astype(np.float32) / 32768).mean(axis=1, dtype=np.float32)
     assert np.allclose(np.asarray(rows["st.wav"].samples), want, atol=1e-7)
+
+
+def test_power_decibels_of_mel_bands(spark, sf):
+    mel = audio.mel_spectrogram(audio.spectrogram(audio.audio_clips(spark, sf)))
+    rows = audio.decibels(mel, kind="power", col="mel").collect()
+    raw = {(r.clip_id, r.frame): np.asarray(r.mel) for r in mel.collect()}
+    by_clip = {}
+    for (cid, t), v in raw.items():
+        by_clip.setdefault(cid, []).append(v)
+    for r in rows:
+        ref = max(v.max() for v in by_clip[r.clip_id])
+        want = 10 * np.log10(np.maximum(raw[(r.clip_id, r.frame)], 1e-10)) - 10 * np.log10(max(ref, 1e-10))
+        assert np.allclose(r.db, np.maximum(want, -80), atol=1e-7)

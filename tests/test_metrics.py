@@ -58,3 +58,17 @@ def test_single_class_gives_null_rates(spark):
     assert [r.fpr for r in got] == [None, None]
     m = metrics.threshold_scores(metrics.confusion_counts(df)).first()
     assert m.precision == 1.0 and m.recall == 0.5
+
+
+def test_mesh_and_decision_boundary(spark):
+    from lakeworks.operators.relational import mesh_grid
+    from lakeworks.plans.scoring import decision_grid
+
+    mesh = mesh_grid(spark, {"x": (0.0, 1.0, 3), "y": (10.0, 20.0, 5)}, partitions=4).collect()
+    assert len(mesh) == 15 and len({(r.x, r.y) for r in mesh}) == 15
+    assert {r.x for r in mesh} == {0.0, 0.5, 1.0} and {r.y for r in mesh} == {10.0, 12.5, 15.0, 17.5, 20.0}
+    # f = x + y/10 − 2.2 changes sign at y = 22 − 10x: outside the mesh on the line x = 0.
+    _, cross = decision_grid(spark, (1.0, 0.1), -2.2, ("x", 0.0, 1.0, 3), ("y", 10.0, 20.0, 41))
+    got = {r.x: r.y_boundary for r in cross.collect()}
+    assert set(got) == {0.5, 1.0}
+    assert abs(got[0.5] - 17.0) < 1e-9 and abs(got[1.0] - 12.0) < 1e-9
