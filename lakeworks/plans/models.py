@@ -110,7 +110,7 @@ def vector_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def diabetes_mlp_model(spark: SparkSession, root: str) -> DataFrame:
     data = vector_inputs(spark, root).cache()
-    # 100 L-BFGS iterations: at sf0.1 the test scores equal those after 300 at a third of the time.
+    # 100 L-BFGS iterations: on 15,000 patients the test scores equal those after 300, at a third of the time.
     mlp = MultilayerPerceptronClassifier(layers=[8, 100, 100, 2], maxIter=100, seed=SEED, blockSize=128,
                                          solver="l-bfgs", tol=1e-6)
     model = mlp.fit(data.where(F.col("split") == "train"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -54,7 +55,6 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 def scan_wholetext(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``file_name`` (full path) and ``content``."""
-    from pyspark.sql import functions as F
 
     return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")
@@ -66,17 +66,24 @@ def source_range(spark: SparkSession, start: int, end: int, step: int = 1, parti
     return spark.range(start, end, step, numPartitions=partitions)
 
 
-def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> str:
+def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+                 partitions: int | None = None) -> str:
     """Writes Parquet, partitioned or flat.
 
-    For a partitioned write the rows are first clustered by the partition keys, so each task writes
-    few files (one per partition value it holds) instead of one per (task, value) pair.
+    For a partitioned write the rows are first range-partitioned on the partition keys followed by
+    a hash of the whole row. Each task then holds a contiguous slice of few partition values and
+    writes few files, and a partition value holding a large share of the rows is spread over
+    several tasks instead of being written by one.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
-    w = writer_df.write.mode(mode)
+    w = df
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        w = df.withColumn("__spread", spread).repartitionByRange(n, *partition_by, "__spread").drop("__spread")
+    writer = w.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
