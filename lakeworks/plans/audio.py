@@ -1,10 +1,10 @@
 """Audio features: silence trimming, STFT magnitude spectrogram, decibels, peak frequency, mel bands.
 
-A clip is one row holding its samples. Framing is done in the JVM: every clip is padded with half a
-frame of zeros on each side and cut into centred frames of ``N_FFT`` samples every ``HOP`` samples,
-one row per frame. Frames are then spread over the cluster, so a long clip is transformed by many
-tasks, and the FFT runs as a vectorised pandas UDF over Arrow batches of frames (one NumPy
-``rfft`` per batch). Per-clip reductions (loudest bin, first and last loud frame) are grouped
+A clip is one row holding its samples. Every clip is padded with half a frame of zeros on each side
+and cut into centred frames of ``N_FFT`` samples every ``HOP`` samples, one row per frame, by strided
+NumPy views (linear in the clip length). Frames are then spread over the cluster, so a long clip is
+transformed by many tasks, and the FFT runs as a vectorised pandas UDF over Arrow batches of frames
+(one NumPy ``rfft`` per batch). Per-clip reductions (loudest bin, first and last loud frame) are grouped
 aggregates with map-side partial results.
 """
 
@@ -31,24 +31,38 @@ N_MELS = 128
 TOP_DB = 80.0
 SILENCE_DB = 60.0
 AMIN = 1e-5
+FRAMES_PER_BATCH = 256
 
 
 def audio_clips(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/audio_clips.parquet")
 
 
-def frames(clips: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``clip_id, sr, frame, x`` with ``x`` the 2048 samples of the centred frame (zeros outside)."""
+def _frame_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     half = N_FFT // 2
-    zeros = F.array_repeat(F.lit(0.0), half)
-    padded = F.concat(zeros, F.transform("samples", lambda v: v.cast("double")), zeros)
-    per_clip = clips.select("clip_id", "sr", padded.alias("__p"),
-                            F.sequence(F.lit(0), F.floor(F.size("samples") / HOP).cast("int")).alias("__t"))
-    out = per_clip.select("clip_id", "sr", "__p", F.explode("__t").alias("frame"))
-    out = out.select("clip_id", "sr", F.col("frame").cast("int").alias("frame"),
-                     F.slice("__p", F.col("frame") * HOP + 1, N_FFT).alias("x"))
+    for batch in batches:
+        for cid, sr, samples in zip(batch["clip_id"], batch["sr"], batch["samples"]):
+            x = np.asarray(samples, dtype=np.float64)
+            padded = np.concatenate([np.zeros(half), x, np.zeros(half)])
+            n = len(x) // HOP + 1
+            view = np.lib.stride_tricks.sliding_window_view(padded, N_FFT)[::HOP][:n]
+            for lo in range(0, n, FRAMES_PER_BATCH):
+                part = view[lo:lo + FRAMES_PER_BATCH]
+                yield pd.DataFrame({"clip_id": cid, "sr": sr, "frame": np.arange(lo, lo + len(part), dtype=np.int32),
+                                    "x": list(part)})
+
+
+def frames(clips: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``clip_id, sr, frame, x`` with ``x`` the 2048 samples of the centred frame (zeros outside).
+
+    Each clip is cut by one task with strided NumPy views (linear in the clip length, emitted in
+    batches of 256 frames), then the frames are spread over ``partitions`` tasks for the transforms.
+    """
+    cut = clips.select("clip_id", "sr", "samples").mapInPandas(
+        _frame_rows, f"clip_id {dict(clips.dtypes)['clip_id']}, sr {dict(clips.dtypes)['sr']}, frame int, "
+                     "x array<double>")
     n = partitions or int(clips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return out.repartition(n, "clip_id", "frame")
+    return cut.repartition(n, "clip_id", "frame")
 
 
 @functools.lru_cache(maxsize=1)
