@@ -13,9 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.session import shared_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index of a partition in its low 33 bits
 
 
+def _fix_rows(tagged: DataFrame) -> DataFrame:
+    """Writes the tagged rows to the shared checkpoint folder and reads them back.
+
+    The partition counts and the rows they offset must come from one and the same partitioning.
+    Evaluated twice, a range repartition samples its bounds again (with a seed that differs per
+    evaluation), and adaptive execution may coalesce an upstream shuffle differently, so the rows
+    could be cut differently; the tags are therefore fixed as stored columns first.
+    """
+    shared_root(tagged.sparkSession)
+    return tagged.checkpoint(eager=True)
+
+
 def _order_cols(order_by: Sequence[str | Column], nulls_first: bool = True) -> list[Column]:
     out = []
     for c in order_by:
@@ -40,7 +54,8 @@ def with_position(df: DataFrame, order_by: Sequence[str | Column] | None = None,
         tagged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     else:
         tagged = df
-    tagged = tagged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    tagged = _fix_rows(tagged.withColumn("__pid", F.spark_partition_id())
+                       .withColumn("__mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     # One row per partition: a single-task window over it is bounded by the partition count.
     offsets = counts.select(
@@ -140,8 +155,8 @@ def running_in_groups(df: DataFrame, group: Sequence[str], order_by: Sequence[st
     spark = df.sparkSession
     keys = _order_cols([*group, *order_by])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
+    ranged = _fix_rows(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                       .withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
     totals = ranged.groupBy("__pid", *group).agg(
         F.count(F.lit(1)).alias("__cnt"), *[F.sum(s).alias(f"__tot_{s}") for s in sums])
     before = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
