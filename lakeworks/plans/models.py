@@ -16,6 +16,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, PolynomialExpansion, StringIndexer, VectorAssembler
@@ -288,7 +289,13 @@ def train_relu_network(data: DataFrame, hidden: Sequence[int], steps: int, lr: f
 
 
 def diabetes_relu_network(spark: SparkSession, root: str, steps: int = 30) -> DataFrame:
-    v = with_split(feature_vectors(read_patients(spark, root))).select("split", "features", "label").cache()
-    hist = train_relu_network(v, [250] * 6, steps)
+    v = with_split(feature_vectors(read_patients(spark, root))).select("split", "features", "label")
+    # Every step passes over all rows; spread them over at least one task per core once, then reuse.
+    n = max(spark.sparkContext.defaultParallelism, v.rdd.getNumPartitions())
+    v = v.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        hist = train_relu_network(v, [250] * 6, steps)
+    finally:
+        v.unpersist()
     rows = [(int(s), float(a), float(b)) for s, a, b in hist]
     return spark.createDataFrame(rows, "step int, train_loss double, valid_loss double")
