@@ -5,9 +5,10 @@ hash functions; 32 bands of 4 minima are the buckets in which similar sets meet.
 similarity of 0.8 misses every band with a probability of 5e-8, at 0.85 of 6e-11.
 
 A bucket may hold a third of all documents, so its pairs are never all formed. Members of a large bucket
-are compared with one hub, the member that shares most buckets. Two members that the hub does not link can
+are compared with one hub, the document that shares most buckets in their neighbourhood; in a group of
+copies that is the common original, or the copy closest to it. Two members that the hub does not link can
 be similar only if they share a shingle that the hub lacks, or if one is smaller than the hub (see
-``_second_look``). Only those meet again, in smaller buckets, until none is left. Signatures therefore only
+``_second_look``). Only those meet again, in far smaller buckets, until none is left. Signatures therefore only
 propose pairs; every link is confirmed on the full sets, and no bucket is capped.
 
 Defined results: texts that are null or hold no word have no shingles, link with nothing and are kept. A
@@ -107,15 +108,18 @@ def _comparer(percent: int):
     return compare
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Pairs to compare within buckets (key, node): all in small buckets, each member with the hub in large ones."""
+def _pairs(members: DataFrame, small_bucket: int) -> DataFrame:
+    """Pairs to compare within buckets (key, node): all in small buckets, each member with a hub in large ones."""
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(sizes, "key"), "near-buckets")
-    small = members.where(F.col("size") <= PAIRED_BUCKET)
+    small = members.where(F.col("size") <= small_bucket)
     paired = small.select("key", F.col("node").alias("a")).join(small.select("key", F.col("node").alias("b")), "key").where("a > b")
-    large = members.where(F.col("size") > PAIRED_BUCKET)
+    large = members.where(F.col("size") > small_bucket)
     weight = large.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = large.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", (-F.col("node")).alias("hub"))).alias("top"))
+    # A member may know a better hub from another bucket.
+    known = large.join(hubs, "key").groupBy("node").agg(F.max("top").alias("top"))
+    hubs = large.join(known, "node").groupBy("key").agg(F.max("top").alias("top"))
     star = large.join(hubs.select("key", (-F.col("top.hub")).alias("b")), "key").where("node != b")
     return (paired.select("a", "b", F.lit(False).alias("star")).union(star.select(F.col("node").alias("a"), "b", F.lit(True)))
             .groupBy("a", "b").agg(F.max("star").alias("star")))
@@ -148,10 +152,10 @@ def _linked(percent: int) -> F.Column:
 
 def similar_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """All links (a, b) needed to connect similar documents that meet in the buckets ``members`` (key, node)."""
-    pairs = stored(_pairs(members), "near-pairs")
+    pairs = stored(_pairs(members, PAIRED_BUCKET), "near-pairs")
     nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stored(docs.select("doc_id", "text").join(nodes, "doc_id").dropDuplicates(["doc_id", "text"]), "near-texts")
-    links = None
+    links, small_bucket = None, PAIRED_BUCKET
     while not pairs.isEmpty():
         sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a").join(
             texts.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b")
@@ -160,7 +164,8 @@ def similar_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFram
         found = compared.where(_linked(percent)).select("a", "b")
         links = found if links is None else links.union(found)
         buckets, more = _second_look(compared, percent)
-        pairs = stored(_pairs(buckets).union(more).groupBy("a", "b").agg(F.max("star").alias("star")), "near-pairs")
+        small_bucket *= PAIRED_BUCKET
+        pairs = stored(_pairs(buckets, small_bucket).union(more).groupBy("a", "b").agg(F.max("star").alias("star")), "near-pairs")
     return pairs.select("a", "b") if links is None else links
 
 
