@@ -40,28 +40,7 @@ def parse_date(c: str | Column, fmt: str, digits: int | None = None, pad_from: i
     return F.try_to_date(text, fmt)
 
 
-def epoch_millis_to_timestamp(c: str | Column) -> Column:
-    """Epoch milliseconds → timestamp (an instant; shown in the session zone)."""
-    return F.timestamp_millis(_col(c))
-
-
 def epoch_seconds(c: str | Column) -> Column:
-    """Timestamp → epoch seconds as a double, keeping the fraction."""
-    return F.unix_micros(_col(c).cast("timestamp")) / F.lit(1_000_000.0)
-
-
-def utc_calendar(ms: str | Column) -> dict[str, Column]:
-    """Calendar parts of epoch milliseconds in UTC, independent of the session time zone.
-
-    weekday counts Monday = 0 … Sunday = 6; week is the ISO-8601 week number.
-    """
-    m = _col(ms)
-    day = F.date_from_unix_date(F.floor(m / F.lit(86_400_000)).cast("int"))
-    return {
-        "hour": (F.pmod(F.floor(m / F.lit(3_600_000)), F.lit(24))).cast("int"),
-        "day": F.dayofmonth(day),
-        "week": F.weekofyear(day),
-        "month": F.month(day),
-        "year": F.year(day),
-        "weekday": F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)).cast("int"),
-    }
+    """Zone-free timestamp, read as UTC → epoch seconds as a double, keeping the fraction."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", start, _col(c).cast("timestamp_ntz")) / F.lit(1_000_000.0)

@@ -19,27 +19,39 @@ def _erfc_arr(x: np.ndarray) -> np.ndarray:
     return _erfc(x).astype(float)
 
 
-def normal_interval_mass(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Φ(b) − Φ(a) for a ≤ b, accurate in both tails (uses the tail on the side away from 0)."""
-    out = np.empty_like(a)
-    right = a >= 0
-    left = b <= 0
-    mid = ~(right | left)
-    out[right] = 0.5 * (_erfc_arr(a[right] / _SQRT2) - _erfc_arr(b[right] / _SQRT2))
-    out[left] = 0.5 * (_erfc_arr(-b[left] / _SQRT2) - _erfc_arr(-a[left] / _SQRT2))
-    out[mid] = 1.0 - 0.5 * _erfc_arr(b[mid] / _SQRT2) - 0.5 * _erfc_arr(-a[mid] / _SQRT2)
+def log_upper_tail(x: np.ndarray) -> np.ndarray:
+    """log(1 − Φ(x)), also where the tail itself is below the smallest double."""
+    x = np.asarray(x, dtype=float)
+    out = np.empty_like(x)
+    far = x > 20
+    out[~far] = np.log(0.5 * _erfc_arr(x[~far] / _SQRT2))
+    q = 1 / x[far] ** 2
+    out[far] = -0.5 * x[far] ** 2 - np.log(x[far] * math.sqrt(2 * math.pi)) + np.log1p(-q + 3 * q ** 2 - 15 * q ** 3)
     return out
 
 
-def _phi(z: np.ndarray) -> np.ndarray:
-    return np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
+def truncated_normal(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """log mass, mean and variance of a standard normal cut to [a, b], accurate far out in either tail."""
+    flip = a + b < 0
+    lo, hi = np.where(flip, -b, a), np.where(flip, -a, b)
+    tail = log_upper_tail(lo)
+    mass = tail + np.log(-np.expm1(np.minimum(log_upper_tail(hi) - tail, -1e-300)))
+    at = lambda z: np.exp(-0.5 * z * z - 0.5 * math.log(2 * math.pi) - mass)
+    mean = at(lo) - at(hi)
+    var = 1 + lo * at(lo) - hi * at(hi) - mean ** 2
+    # Far out, the cut normal is an exponential of rate lo, and the difference above cancels.
+    far = (lo > 200) & ((hi - lo) * lo > 50)
+    x = np.where(far, lo, 1.0)
+    mean, var = np.where(far, x + 1 / x - 2 / x ** 3, mean), np.where(far, 1 / x ** 2 - 6 / x ** 4, var)
+    return mass, np.where(flip, -mean, mean), np.maximum(var, 0.0)
 
 
-def _sigma_grid(n: int, ss: float, sigma_scale: float) -> np.ndarray:
+def _sigma_grid(n: int, ss: float, outside: float, sigma_scale: float) -> np.ndarray:
     broad = np.geomspace(sigma_scale * 1e-6, sigma_scale * 12, 4000)
     parts = [broad]
-    if n >= 2 and ss > 0:
-        s0 = math.sqrt(ss / (n - 1))
+    if n >= 2 and ss + outside > 0:
+        # A mean outside the allowed interval adds its squared distance to the spread around μ.
+        s0 = math.sqrt(ss / (n - 1) + outside ** 2)
         w = s0 / math.sqrt(2.0 * (n - 1))
         fine = np.linspace(max(s0 - 25 * w, s0 * 1e-3), s0 + 25 * w, 6001)
         parts.append(fine)
@@ -54,29 +66,22 @@ def normal_model_posterior(n: int, mean: float, ss: float, mu_lo: float, mu_hi:
     integral over σ uses the trapezoid rule on a grid that joins a wide log-spaced sweep of the
     prior with a dense sweep around the likelihood peak, so it stays accurate for any n.
     """
-    sig = _sigma_grid(n, ss, sigma_scale)
+    sig = _sigma_grid(n, ss, max(mu_lo - mean, mean - mu_hi, 0.0), sigma_scale)
     s = sig / math.sqrt(n)
-    a = (mu_lo - mean) / s
-    b = (mu_hi - mean) / s
-    z = normal_interval_mass(a, b)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        logw = -sig ** 2 / (2 * sigma_scale ** 2) - (n - 1) * np.log(sig) - ss / (2 * sig ** 2) + np.log(z)
-        logw = np.where(z > 0, logw, -np.inf)
-        w = np.exp(logw - np.max(logw))
-        ratio = np.where(z > 0, (_phi(a) - _phi(b)) / z, 0.0)
-        edge = np.where(z > 0, (np.where(np.isfinite(a), a * _phi(a), 0.0) - b * _phi(b)) / z, 0.0)
-    m1 = mean + s * ratio
-    var = s ** 2 * (1 + edge - ratio ** 2)
-    m2 = var + m1 ** 2
+    mass, shift, spread = truncated_normal((mu_lo - mean) / s, (mu_hi - mean) / s)
+    logw = -sig ** 2 / (2 * sigma_scale ** 2) - (n - 1) * np.log(sig) - ss / (2 * sig ** 2) + mass
+    w = np.exp(logw - np.max(logw))
+    m1 = mean + s * shift
     norm = np.trapezoid(w, sig)
 
     def expect(v: np.ndarray) -> float:
         return float(np.trapezoid(w * v, sig) / norm)
 
-    mu_mean, mu_sq = expect(m1), expect(m2)
+    mu_mean = expect(m1)
+    mu_var = expect(s ** 2 * spread) + expect((m1 - mu_mean) ** 2)
     sigma_mean, sigma_sq = expect(sig), expect(sig ** 2)
     return {
-        "mu_mean": mu_mean, "mu_sd": math.sqrt(max(mu_sq - mu_mean ** 2, 0.0)),
+        "mu_mean": mu_mean, "mu_sd": math.sqrt(mu_var),
         "sigma_mean": sigma_mean, "sigma_sd": math.sqrt(max(sigma_sq - sigma_mean ** 2, 0.0)),
         "sigma_sq_mean": sigma_sq,
     }

@@ -16,33 +16,6 @@ from pyspark.sql import types as T
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Frequency table; null is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], col: str | Column, name: str = "total",
-              cast: str | None = "bigint") -> DataFrame:
-    c = F.col(col) if isinstance(col, str) else col
-    s = F.sum(c)
-    return df.groupBy(*keys).agg((s.cast(cast) if cast else s).alias(name))
-
-
-def group_max(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.max(col).alias(name or f"max_{col}"))
-
-
-def pivot_sum(df: DataFrame, row: str, col: str, value: str, values: Sequence, fill=0) -> DataFrame:
-    """Cross-tab of sums. Pivot values must be given: discovering them costs an extra job and an
-    unbounded column count."""
-    out = df.groupBy(row).pivot(col, list(values)).agg(F.sum(value))
-    return out.na.fill(fill) if fill is not None else out
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 

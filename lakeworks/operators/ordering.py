@@ -73,20 +73,11 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str | Column] | None = None,
     return out.withColumn(col, (F.col("__p") * step + start).cast("bigint")).drop("__p")
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def fetch_page(df: DataFrame, order_by: Sequence[str | Column], offset: int, n: int) -> DataFrame:
     """Rows ``offset … offset+n-1`` in order. Spark plans this as a top-(offset+n) per task."""
     return df.orderBy(*_order_cols(order_by)).offset(offset).limit(n)
 
 
-def top_k(df: DataFrame, by: Sequence[Column], k: int) -> DataFrame:
-    """The k first rows by ``by`` (give a tie-break); planned as ``TakeOrderedAndProject``."""
-    return df.orderBy(*by).limit(k)
-
-
 def sample_every_nth(df: DataFrame, order_by: Sequence[str | Column], n: int) -> DataFrame:
     """Keeps positions 0, n, 2n, … in order; the very last row is never kept."""
     pos = with_position(df, order_by, col="__pos")
@@ -104,12 +95,6 @@ def join_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str
     return lp.join(rp, col, "full")
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Every occurrence of a key after its first in ``order_by`` order."""
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order_by))
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") > 1).drop("__rn")
-
-
 def moving_average(df: DataFrame, value: str, order_by: Sequence[str | Column], partition_by: Sequence[str],
                    preceding: int = 5, name: str = "moving_average", bucket_rows: int | None = None) -> DataFrame:
     """Mean of the current and ``preceding`` earlier rows of each series (fewer at the start).
@@ -135,13 +120,6 @@ def moving_average(df: DataFrame, value: str, order_by: Sequence[str | Column],
             .drop("__pos", "__b", "__ctx"))
 
 
-def running_total(df: DataFrame, value: str, order_by: Sequence[str | Column], partition_by: Sequence[str],
-                  name: str = "running") -> DataFrame:
-    """Sum of ``value`` over the current and all earlier rows of each group."""
-    w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(name, F.sum(value).over(w))
-
-
 def running_in_groups(df: DataFrame, group: Sequence[str], order_by: Sequence[str], sums: Sequence[str],
                       position: str = "k", partitions: int | None = None) -> DataFrame:
     """1-based position and running sums of ``sums`` within each group, in ``order_by`` order.
@@ -166,7 +144,12 @@ def running_in_groups(df: DataFrame, group: Sequence[str], order_by: Sequence[st
     local = Window.partitionBy("__pid", *group).orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
     numbered = ranged.select(
         "*", F.count(F.lit(1)).over(local).alias("__lk"), *[F.sum(s).over(local).alias(f"__run_{s}") for s in sums])
-    joined = numbered.join(offsets, ["__pid", *group])
+    named = offsets.select(F.col("__pid").alias("__of"), *[F.col(g).alias(f"__g_{g}") for g in group],
+                           "__off", *[f"__off_{s}" for s in sums])
+    same = F.col("__pid") == F.col("__of")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    joined = numbered.join(named, same).drop("__of", *[f"__g_{g}" for g in group])
     out = joined.withColumn(position, (F.col("__off") + F.col("__lk")).cast("bigint"))
     for s in sums:
         out = out.withColumn(f"running_{s}", F.col(f"__off_{s}") + F.col(f"__run_{s}"))

@@ -7,10 +7,9 @@ otherwise, re-planned at run time by AQE). Nothing here collects to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,51 +19,8 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 
 # ---------------------------------------------------------------- projections
 
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-            rename: Mapping[str, str] | None = None, add: Mapping[str, Column] | None = None) -> DataFrame:
-    """Select/reorder, drop, rename and add columns in one pass."""
-    out = df.select(*keep) if keep is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    if add:
-        out = out.withColumns(dict(add))
-    return out
-
-
-def apply_mapping(df: DataFrame, mapping: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """Rename and cast from ``(source, source_type, target, target_type)`` tuples in one select.
-
-    Values that do not fit the target type become null instead of failing the job.
-    """
-    return df.select(*[F.col(f"`{src}`").try_cast(dst_type).alias(dst) for src, _, dst, dst_type in mapping])
-
-
-def select_by_type(df: DataFrame, include: str = "number") -> DataFrame:
-    """Keeps the numeric (``number``) or the non-numeric (``other``) columns."""
-    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-    cols = numeric if include == "number" else [c for c in df.columns if c not in numeric]
-    return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
-def doubles_to_integers(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Truncates double columns to bigint; null, NaN and out-of-range values become null."""
-    targets = set(cols) if cols is not None else {
-        f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
-    return df.select(*[(F.col(c).try_cast("bigint").alias(c) if c in targets else F.col(c)) for c in df.columns])
-
-
 # ---------------------------------------------------------------- filters
 
-def filter_column(df: DataFrame, condition: Column) -> DataFrame:
-    return df.where(condition)
-
-
-def filter_expr(df: DataFrame, sql: str) -> DataFrame:
-    return df.where(sql)
-
-
 def filter_date_range(df: DataFrame, col: str | Column, first: str, last: str,
                       partition_cols: tuple[str, str] | None = None) -> DataFrame:
     """Inclusive date range. Dates may be written without zero padding (``2016-4-1``).
@@ -82,27 +38,6 @@ def filter_date_range(df: DataFrame, col: str | Column, first: str, last: str,
     return out
 
 
-def filter_isin(df: DataFrame, col: str, values: Iterable) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
-
-def filter_text(df: DataFrame, col: str, pattern: str, mode: str = "contains") -> DataFrame:
-    """Case-sensitive ``like``, substring (``contains``) or unanchored ``regex`` match."""
-    c = F.col(col)
-    cond = {"like": lambda: c.like(pattern), "contains": lambda: c.contains(pattern),
-            "regex": lambda: c.rlike(pattern)}[mode]()
-    return df.where(cond)
-
-
-def fill_nulls(df: DataFrame, value, subset: Sequence[str] | None = None) -> DataFrame:
-    """Fills nulls only in columns whose type matches the value's type."""
-    return df.na.fill(value, subset=list(subset) if subset else None)
-
-
-def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
 # ---------------------------------------------------------------- joins
 
 def _join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
@@ -113,24 +48,14 @@ def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return _join(left, right, on, "inner")
 
 
-def join_left(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return _join(left, right, on, "left")
-
-
-def join_right(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    return _join(left, right, on, "right")
-
-
 def join_outer(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Full outer join that keeps one merged key column per name."""
-    return _join(left, right, on, "full")
+    """Full outer join that keeps one merged key column per name.
 
-
-def join_keys(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner",
-              drop_right: bool = False) -> DataFrame:
-    """Join on keys with different names; both key columns are kept unless ``drop_right``."""
-    out = left.join(right, left[left_on] == right[right_on], how)
-    return out.drop(right[right_on]) if drop_right else out
+    Written as a left join and the right rows without a partner: adaptive execution splits the large
+    partitions of these two, but not those of a full outer join, so a very frequent key stays spread.
+    """
+    alone = _join(right, left.select(*([on] if isinstance(on, str) else on)), on, "left_anti")
+    return _join(left, right, on, "left").unionByName(alone, allowMissingColumns=True)
 
 
 def join_natural_outer(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -189,29 +114,4 @@ def mesh_grid(spark: SparkSession, axes: Mapping[str, tuple[float, float, int]],
 
 # ---------------------------------------------------------------- set operations
 
-def union_all(frames: Mapping[str, DataFrame], label_col: str = "source") -> DataFrame:
-    """Stacks labelled row sets by column name, keeping duplicates."""
-    parts = [df.withColumn(label_col, F.lit(label)) for label, df in frames.items()]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
 # ---------------------------------------------------------------- caller functions
-
-def filter_function(df: DataFrame, fn: Callable[..., pd.Series], cols: Sequence[str]) -> DataFrame:
-    """Filters by a vectorised caller function of pandas Series returning a boolean Series."""
-
-    @F.pandas_udf(T.BooleanType())
-    def keep(*series: pd.Series) -> pd.Series:
-        return fn(*series).astype(bool)
-
-    return df.where(keep(*[F.col(c) for c in cols]))
-
-
-def map_function(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
-    """Maps batches of rows to new rows with a caller function over pandas frames (Arrow batches)."""
-
-    def run(batches):
-        for b in batches:
-            yield fn(b)
-
-    return df.mapInPandas(run, schema)

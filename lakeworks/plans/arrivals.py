@@ -239,23 +239,27 @@ def most_visited(df: DataFrame, year: int | None = None, month: int | None = Non
             .orderBy(F.desc("Total_Visitors"), F.asc_nulls_first("i94port")))
 
 
-def port_day_matrix(df: DataFrame, first: str, last: str, ports: list[str] | None = None) -> DataFrame:
-    """Port × day sums with gaps as 0; only days with data become columns.
-
-    The day columns come from the period itself (bounded by its length), so no extra job is run
-    to discover pivot values and the width is capped by the period.
-    """
-    import datetime as dt
-
+def port_day_matrix(df: DataFrame, first: str, last: str, ports: list[str] | None = None) -> tuple[DataFrame, list]:
+    """Port × day sums with gaps as 0, and the days. Only days with data, at most the period's length, are columns."""
     d = _period(df, first, last)
     if ports is not None:
         d = d.where(F.col("i94port").isin(ports))
-    lo, hi = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    days = [(lo + dt.timedelta(days=i)).isoformat() for i in range((hi - lo).days + 1)]
-    d = d.withColumn("day", F.date_format("arrdate", "yyyy-MM-dd"))
-    wide = d.groupBy("i94port").pivot("day", days).agg(F.sum("count"))
-    present = d.select("day").distinct()
-    return wide.na.fill(0), present
+    daily = d.groupBy("i94port", "arrdate").agg(F.sum("count").cast("bigint").alias("total")).persist()
+    days = [r[0] for r in daily.select("arrdate").distinct().orderBy("arrdate").collect()]
+    wide = daily.groupBy("i94port").agg(*[
+        F.coalesce(F.sum(F.when(F.col("arrdate") == F.lit(day), F.col("total"))), F.lit(0)).alias(str(day)) for day in days])
+    return wide, days
+
+
+def port_day_totals(spark: SparkSession, root: str, first: str = "2016-04-20", last: str = "2016-04-25",
+                    ports: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """Writes the port × day matrix as a table and returns each port's totals aligned with the list of days."""
+    wide, days = port_day_matrix(arrivals(spark, root), first, last, ports)
+    path = out or run_dir(spark, "port_day_matrix")
+    wide.write.parquet(path)
+    dates = F.array(*[F.lit(day) for day in days]).cast("array<date>")
+    totals = F.array(*[F.col(f"`{day}`") for day in days]).cast("array<bigint>")
+    return spark.read.schema(wide.schema).parquet(path).select("i94port", dates.alias("days"), totals.alias("totals"))
 
 
 def port_moving_average(df: DataFrame, preceding: int = 5) -> DataFrame:
@@ -484,3 +488,11 @@ TOP_ORIGIN_COUNTRIES_SQL = TOP_ORIGIN_COUNTRIES_SQL.format(**_PARTS)
 TOP_ARRIVAL_PORTS_SQL = TOP_ARRIVAL_PORTS_SQL.format(**_PARTS)
 CITY_DAILY_ARRIVALS_SQL = CITY_DAILY_ARRIVALS_SQL.format(**_PARTS)
 ARRIVALS_COUNTRY_KEYS_SQL = ARRIVALS_COUNTRY_KEYS_SQL.format(**_PARTS)
+
+PORT_DAY_TOTALS_SQL = f"""
+WITH a AS (SELECT * FROM ({CONVERTED_ARRIVALS_SQL}) WHERE arrdate BETWEEN DATE '2016-04-20' AND DATE '2016-04-25'),
+d AS (SELECT DISTINCT arrdate AS day FROM a), p AS (SELECT DISTINCT i94port FROM a),
+t AS (SELECT i94port, arrdate AS day, sum(count) AS total FROM a GROUP BY ALL)
+SELECT p.i94port, list(d.day ORDER BY d.day) AS days, list(CAST(coalesce(t.total, 0) AS BIGINT) ORDER BY d.day) AS totals
+FROM p CROSS JOIN d LEFT JOIN t ON t.i94port IS NOT DISTINCT FROM p.i94port AND t.day = d.day GROUP BY p.i94port
+"""

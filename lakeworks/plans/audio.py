@@ -252,3 +252,8 @@ def clip_peak_frequency(spark: SparkSession, root: str) -> DataFrame:
 def clip_mel_spectrogram(spark: SparkSession, root: str) -> DataFrame:
     return mel_spectrogram(spectrogram(audio_clips(spark, root))).select(
         F.col("clip_id").cast("bigint").alias("clip_id"), "frame", "mel")
+
+
+def clip_mel_decibels(spark: SparkSession, root: str) -> DataFrame:
+    """Mel band powers in dB relative to the clip's loudest band."""
+    return decibels(mel_spectrogram(spectrogram(audio_clips(spark, root))), kind="power", col="mel")

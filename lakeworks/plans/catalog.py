@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.operators.tables import catalog_list, table_ddl
 from lakeworks.plans.arrivals import arrivals, write_lake
-from lakeworks.plans.labels import country_codes, port_codes
+from lakeworks.plans.labels import code_entries, country_codes, port_codes, read_label_texts
 from lakeworks.session import run_dir
 
 LAKE_DB = "lake"
@@ -35,3 +35,25 @@ def drop_lake_table(spark: SparkSession, name: str, db: str = LAKE_DB) -> None:
 def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
     ensure_lake_tables(spark, root)
     return catalog_list(spark, LAKE_DB)
+
+
+def sql_query(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Answers SQL text over named frames. The names exist for this query only; equal names of other views are kept."""
+    session = spark.newSession()
+    for name, frame in tables.items():
+        path = run_dir(spark, f"sql-{name}")
+        frame.write.parquet(path)
+        session.read.schema(frame.schema).parquet(path).createOrReplaceTempView(name)
+    return session.sql(text)
+
+
+MODES_SQL = """
+SELECT m.label AS mode, COUNT(*) AS n, COUNT(DISTINCT a.i94port) AS ports
+FROM DF_I94_TABLE a LEFT JOIN MODES m ON a.i94mode = TRY_CAST(m.code AS BIGINT) GROUP BY m.label
+"""
+
+
+def arrivals_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Records and ports per arrival mode, asked as SQL text over the arrivals and the mode labels."""
+    modes = code_entries(read_label_texts(spark, root)).where("section = 'I94MODE'").select("code", "label")
+    return sql_query(spark, MODES_SQL, {"DF_I94_TABLE": arrivals(spark, root), "MODES": modes})

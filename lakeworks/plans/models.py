@@ -11,6 +11,7 @@ in Spark block by block, and the driver applies the update to the (fixed-size) w
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from math import comb
 
@@ -80,6 +81,17 @@ def logistic_inputs(spark: SparkSession, root: str) -> DataFrame:
     return minmax_from_train(with_split(rows), MEASURES)
 
 
+def warn_unless_converged(iterations: int, limit: int, what: str) -> None:
+    """Training that stops at the iteration limit has not reached its tolerance; that must not pass unseen."""
+    if iterations >= limit:
+        warnings.warn(f"{what} stopped after {iterations} iterations before reaching its tolerance", stacklevel=2)
+
+
+def few_partitions(train: DataFrame, rows_each: int = 20_000) -> DataFrame:
+    """Partitions of at least ``rows_each`` rows: every iteration is a Spark job, whose cost is its number of tasks."""
+    return train.coalesce(max(1, train.count() // rows_each))
+
+
 def logistic_pipeline() -> Pipeline:
     """Physician one-hot over train values (unknown or null → all zeros), scaled measures, logistic."""
     indexer = StringIndexer(inputCol="Physician", outputCol="__phys_idx", handleInvalid="keep",
@@ -111,10 +123,10 @@ def vector_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def diabetes_mlp_model(spark: SparkSession, root: str) -> DataFrame:
     data = vector_inputs(spark, root).cache()
-    # 100 L-BFGS iterations: on 15,000 patients the test scores equal those after 300, at a third of the time.
-    mlp = MultilayerPerceptronClassifier(layers=[8, 100, 100, 2], maxIter=100, seed=SEED, blockSize=128,
-                                         solver="l-bfgs", tol=1e-6)
-    model = mlp.fit(data.where(F.col("split") == "train"))
+    mlp = MultilayerPerceptronClassifier(layers=[8, 100, 100, 2], maxIter=NETWORK_ITERATIONS, seed=SEED, blockSize=128,
+                                         solver="l-bfgs", tol=1e-5)
+    model = mlp.fit(few_partitions(data.where(F.col("split") == "train")))
+    warn_unless_converged(model.summary().totalIterations, NETWORK_ITERATIONS, "the sigmoid network")
     scored = model.transform(data).select("split", "label", _p1().alias("p1"))
     return prediction_scores(scored).select("split", "n", "accuracy", "precision", "recall", "f1")
 
@@ -164,7 +176,8 @@ def diabetes_model_sweep(spark: SparkSession, root: str, degrees: Sequence[int]
         x = PolynomialExpansion(degree=d, inputCol="__x", outputCol="features").transform(
             base.select("split", "label", array_to_vector(F.array(*scaled)).alias("__x")))
         train = x.where(F.col("split") == "train")
-        model = LogisticRegression(regParam=0.0, maxIter=100, tol=1e-6).fit(train)
+        model = LogisticRegression(regParam=0.0, maxIter=SWEEP_ITERATIONS, tol=1e-6).fit(few_partitions(train))
+        warn_unless_converged(model.summary.totalIterations, SWEEP_ITERATIONS, f"the fit of degree {d}")
         scored = model.transform(x).select("split", "label", _p1().alias("p1"))
         loss = scored.where(F.col("split") == "train").agg(mean_cross_entropy(scored).alias("train_loss"))
         f1 = prediction_scores(scored).where(F.col("split") == "test").select("f1")
@@ -179,6 +192,8 @@ def diabetes_model_sweep(spark: SparkSession, root: str, degrees: Sequence[int]
 
 # ---------------------------------------------------------------- deep ReLU network, full-batch steps
 
+# Training ends at its tolerance or at these limits; reaching a limit gives a warning.
+NETWORK_ITERATIONS, SWEEP_ITERATIONS = 500, 300
 GRAD_BLOCK = 1 << 16
 
 

@@ -153,7 +153,12 @@ def later_occurrences(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     for c in order:
         is_first = is_first & F.col(c).eqNullSafe(F.col(f"__first.{c}"))
     copies = F.col("__n") - F.when(is_first, 1).otherwise(0)
-    return j.select(key, *order, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))).alias("__c")).drop("__c")
+    more = j.select(key, *order, copies.alias("__copies")).where("__copies > 0")
+    # Expanded in two levels, so that no array holds all copies of a very frequent row.
+    chunk = 10_000
+    parts = more.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__copies") - 1, F.lit(chunk).cast("bigint"))).alias("__from"))
+    size = F.least(F.lit(chunk), F.col("__copies") - F.col("__from"))
+    return parts.select(key, *order, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("__c")).drop("__c")
 
 
 def repeated_patient_ids(spark: SparkSession, root: str) -> DataFrame:

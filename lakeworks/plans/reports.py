@@ -9,11 +9,12 @@ report's period, never by the number of records.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.plans.arrivals import CONVERTED_ARRIVALS_SQL, arrivals, daily_totals, port_day_matrix
+from lakeworks.plans.arrivals import CONVERTED_ARRIVALS_SQL, arrivals, daily_totals
 from lakeworks.session import shared_root
 
 LOG_SCHEMA = ("name string, description string, start_date string, end_date string, third_dimension string, "
@@ -57,12 +58,11 @@ def log_entry(series: DataFrame, report: str, run_time: dt.datetime, first: str,
 
 
 def append_log(spark: SparkSession, entries: DataFrame, path: str | None = None) -> DataFrame:
-    """Appends entries (one JSON document each) and returns them as read back from the log."""
+    """Appends entries (one JSON document each) and returns those of this run as read back from the log."""
     p = path or result_log_path(spark)
-    names = [r[0] for r in entries.select("name").collect()]
-    entries.write.mode("append").json(p)
-    back = spark.read.schema(LOG_SCHEMA).json(p).where(F.col("name").isin(names))
-    return back.dropDuplicates(["name"])
+    run = uuid.uuid4().hex
+    entries.withColumn("run_id", F.lit(run)).write.mode("append").json(p)
+    return spark.read.schema(f"{LOG_SCHEMA}, run_id string").json(p).where(F.col("run_id") == run).drop("run_id")
 
 
 def daily_arrivals(spark: SparkSession, root: str, run_time: dt.datetime = RUN_TIME,
@@ -79,11 +79,11 @@ def report_result_log(spark: SparkSession, root: str, run_time: dt.datetime = RU
     clean = arrivals(spark, root)
     daily = daily_totals(clean, "2016-04-01", "2016-04-30")
     e1 = log_entry(daily, "daily_arrivals", run_time, "2016-04-01", "2016-04-30", "arrival_date", "total")
-    _, days = port_day_matrix(clean, "2016-04-01", "2016-04-07")
+    days = daily_totals(clean, "2016-04-01", "2016-04-07").select(F.col("arrival_date").alias("day"))
     ports = (clean.where(F.col("arrdate").between(F.to_date(F.lit("2016-04-01")), F.to_date(F.lit("2016-04-07"))))
              .select("i94port").distinct()
              .agg(F.array_join(F.array_sort(F.collect_list("i94port")), ",").alias("third_dimension")))
-    e2 = log_entry(days.withColumn("day", F.to_date("day")), "port_day_matrix", run_time, "2016-04-01",
+    e2 = log_entry(days, "port_day_matrix", run_time, "2016-04-01",
                    "2016-04-07", "day", None, ports)
     return append_log(spark, e1.unionByName(e2), log_path)
 

@@ -188,13 +188,13 @@ def write_checked(spark: SparkSession, df: DataFrame, path: str, primary_key: Se
 def user_upsert(spark: SparkSession, events: DataFrame, cutoff_ms: int, table: str, root: str) -> DataFrame:
     """Builds the user table from events before the cutoff, then upserts users from later events.
 
-    Each step writes a new version folder and repoints the table only after the write completes,
-    so a failed run leaves the previous table in place.
+    The base version is only a folder; the table is repointed once, after the merged version is
+    complete, so a run that fails at any step leaves the previous table in place.
     """
     before = users(events.where(F.col("ts") < cutoff_ms))
     after = users(events.where(F.col("ts") >= cutoff_ms))
-    replace_table(spark, before, table, root, "base")
-    merged = upsert(spark.table(table), after, ["user_id"], ["level"])
+    before.write.mode("errorifexists").parquet(f"{root}/v=base")
+    merged = upsert(spark.read.parquet(f"{root}/v=base"), after, ["user_id"], ["level"])
     return replace_table(spark, merged, table, root, "upsert-1")
 
 

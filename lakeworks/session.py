@@ -8,7 +8,6 @@ setting is absent (a laptop, a unit test) do we create a fresh folder of our own
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,6 +47,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     key = id(sc)
     if key not in _OWN_DIR:
         _OWN_DIR[key] = tempfile.mkdtemp(prefix="run-")
@@ -68,10 +69,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder (used only for stdlib writers such as WAV or image files in tests)."""
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p
