@@ -154,7 +154,8 @@ def similar_links(docs: DataFrame, members: DataFrame, percent: int) -> DataFram
     """All links (a, b) needed to connect similar documents that meet in the buckets ``members`` (key, node)."""
     pairs = stored(_pairs(members, PAIRED_BUCKET), "near-pairs")
     nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(nodes, "doc_id").dropDuplicates(["doc_id", "text"]), "near-texts")
+    # Merged at every size, so that the shuffled volume follows the input.
+    texts = stored(docs.select("doc_id", "text").join(nodes.hint("merge"), "doc_id").dropDuplicates(["doc_id", "text"]), "near-texts")
     links, small_bucket = None, PAIRED_BUCKET
     while not pairs.isEmpty():
         sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a").join(

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.storage import stored
+from lakeworks.llm.storage import stored, with_versions
 from lakeworks.llm.word_arrays import _BYTE_VALUES, _MULTIPLIERS, anchored_runs, merged, mix, range_hashes, spans_of, text_buffers
 
 LENGTH, GRAM = 200, 24
@@ -172,9 +172,10 @@ def repeated_spans(docs: DataFrame, most: int = 1 << 16) -> DataFrame:
     Takes ``doc_id``, ``text`` and any other columns. Returns ``row`` (a struct of all input columns) and
     ``spans`` (start and end of each span, unordered and possibly overlapping; null if there are none).
     """
-    texts = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
-        "row", F.col("row.doc_id").alias("doc_id"), F.hash("row.text").alias("version"))
-    plain = texts.select("doc_id", "version", F.col("row.text").alias("text"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    texts = with_versions(docs.select("doc_id", "text", *([F.struct(*[docs[c] for c in others]).alias("others")] if others else [])))
+    # If there are no other columns, both joins below take the texts from one exchange.
+    plain = texts.select("doc_id", "version", "text") if others else texts
     anchors = plain.mapInArrow(_anchors, "anchor long, doc_id long, version int, start long, strings int, distance int")
     shared = stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeat-anchors")
     segments = _segments_at(plain, anchors, shared.where(F.col("n") <= most).select("anchor"))
@@ -183,7 +184,9 @@ def repeated_spans(docs: DataFrame, most: int = 1 << 16) -> DataFrame:
     if not frequent.isEmpty():
         spans = spans.union(_counted_spans(_segments_at(plain, anchors, frequent)))
     spans = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, [texts.doc_id.eqNullSafe(spans.doc_id), texts.version == spans.version], "left").select("row", "spans")
+    found = texts.join(spans, [texts.doc_id.eqNullSafe(spans.doc_id), texts.version == spans.version], "left")
+    part = lambda c: texts[c] if c in ("doc_id", "text") else texts["others"].getField(c)
+    return found.select(F.struct(*[part(c).alias(c) for c in docs.columns]).alias("row"), "spans")
 
 
 def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:

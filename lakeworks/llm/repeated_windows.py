@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document already holds, found by hashing every window of 13 words.
 
 Each window gets a Rabin-Karp hash, computed for a whole batch from one running polynomial sum. Windows are
-shuffled in short runs: every window has an anchor, the smallest hash of the 5-word grams in it, and runs of
+shuffled in short runs: every window has an anchor, the smallest hash of the 3-word grams in it, and runs of
 neighbouring windows with the same anchor travel as one row of packed hashes. Equal windows have equal
 anchors, so they meet in one partition. There, sorted by anchor and document, each window's first document is
 found; windows that an earlier document holds are merged into maximal intervals of words to remove. Memory
@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.llm.storage import with_versions
 from lakeworks.llm.word_arrays import _MULTIPLIERS, anchored_runs, mix, range_hashes, spans_of, word_blocks
 
-WINDOW, GRAM = 13, 5
+WINDOW, GRAM = 13, 3
 HASH_BYTES = 6
 LAST = (1 << 63) - 1
 
@@ -133,8 +134,8 @@ def without_earlier_windows(docs: DataFrame, keep: list[str]) -> DataFrame:
     Takes ``doc_id`` and ``text``; returns ``row`` (a struct of the input columns named in ``keep``), n_words,
     n_removed and ``kept``, the remaining words joined by one space.
     """
-    texts = docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs["text"].alias("text"),
-                        F.coalesce(docs["doc_id"], F.lit(LAST)).alias("doc_id"), F.hash(docs["text"]).alias("version"))
+    texts = with_versions(docs.select(F.struct(*[docs[c] for c in keep]).alias("row"), docs["text"].alias("text"),
+                                      F.coalesce(docs["doc_id"], F.lit(LAST)).alias("doc_id")))
     runs = texts.select("doc_id", "version", "text").mapInArrow(_runs, "anchor long, doc_id long, version int, start int, windows binary")
     spans = runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(
         _earlier, "doc_id long, version int, start int, end int")
