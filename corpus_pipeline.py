@@ -14,7 +14,7 @@ from lakeworks.llm.benchmark_leaks import benchmark_leaks
 from lakeworks.llm.languages import UNKNOWN, fit, held_out, predict
 from lakeworks.llm.mixing import mixed
 from lakeworks.llm.near_duplicates import near_duplicates
-from lakeworks.llm.repeated_bytes import without_repeats
+from lakeworks.llm.repeated_bytes import texts_without_repeats
 from lakeworks.llm.storage import stored
 
 
@@ -34,7 +34,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts byte strings of 200 or more that occur more than once; characters cut in half go as well."""
-    found = without_repeats(docs, docs.columns)
+    found = texts_without_repeats(docs, docs.columns)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return found.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 

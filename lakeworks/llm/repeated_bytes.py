@@ -204,23 +204,34 @@ def _rest_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             spans = merged(start[first[i]:first[i + 1]], end[first[i]:first[i + 1]])
             sizes.append(len(text)), kept.append(_without(text, spans)), counts.append(len(spans))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(kept, pa.binary()),
-             pa.array([k.decode(errors="ignore") if n else t.as_py() for k, n, t in zip(kept, counts, batch.column("text"))], pa.string())],
-            names=["row", "n_bytes", "n_spans", "kept", "text"])
+            [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()), pa.array(kept, pa.binary())],
+            names=["row", "n_bytes", "n_spans", "kept"])
+
+
+def _whole_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [kept.as_py().decode(errors="ignore") for kept in batch.column("kept")]
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
 
 def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Removes all repeated 200-byte strings.
 
-    Returns ``row`` (a struct of the input columns named in ``keep``), n_bytes, n_spans (maximal removed runs),
-    ``kept`` (the remaining bytes) and ``text`` (the same without characters that were cut in half).
+    Returns ``row`` (a struct of the input columns named in ``keep``), n_bytes, n_spans (maximal removed runs)
+    and ``kept``, the remaining bytes. A cut may fall inside a character; ``texts_without_repeats`` drops what is left of it.
     """
     found = repeated_spans(docs)
     rows = found.select(F.struct(*[F.col("row").getField(c).alias(c) for c in keep]).alias("row"), F.col("row").getField("text").alias("text"), "spans")
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, n_spans long, kept binary, text string"
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, n_spans long, kept binary"
     return rows.mapInArrow(_rest_of_texts, schema)
 
 
+def texts_without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The same as ``row`` and ``text``, without characters that were cut in half."""
+    rows = without_repeats(docs, keep).select("row", "kept")
+    return rows.mapInArrow(_whole_characters, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+
+
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what removing all repeated 200-byte strings takes away, and a digest of what remains."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -89,8 +89,9 @@ def test_repeated_bytes_go_everywhere(docs, nothing, rows, most):
 
 
 def test_rest_of_a_text_is_valid_text(docs):
-    for r in repeated_bytes.without_repeats(docs, ["doc_id", "row"]).collect():
-        assert bytes(r.kept).decode(errors="ignore") == (r.text or "")
+    kept = repeated_bytes.without_repeats(docs, ["doc_id", "row"]).select("kept").collect()
+    texts = repeated_bytes.texts_without_repeats(docs, ["doc_id", "row"]).select("text").collect()
+    assert sorted(bytes(r.kept).decode(errors="ignore") for r in kept) == sorted(r.text for r in texts)
 
 
 @pytest.mark.parametrize("percent", [80, 85])
