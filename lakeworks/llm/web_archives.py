@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 << 20
+MOST_TASKS = 50_000
 _PIECE = 1 << 16
 RECORD_TYPE = ("record_id string, record_type string, uri string, refers_to string, payload binary, payload_bytes long, payload_digest string")
 
@@ -123,4 +124,5 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length").where("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start"), "length").select(
         "path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(_scan, RECORD_TYPE)
+    # The rows are tiny, so Spark would merge all ranges into one task if the number of tasks were left to it.
+    return ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS)).mapInArrow(_scan, RECORD_TYPE)
