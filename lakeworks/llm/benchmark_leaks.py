@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.llm.storage import stored
 from lakeworks.llm.word_arrays import _MULTIPLIERS, Words, mix, range_hashes, word_blocks
 
 WINDOW, PLAIN_WORDS, LEAKED_WORDS = 8, 4, 13
@@ -118,6 +119,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.select("window", F.col("id").alias("item_id"), F.col("position").alias("item_at"), F.col("slots").alias("item_slots")).distinct()
     met = found.join(items, "window").select(F.col("id").alias("doc_id"), "item_id", "position", (F.col("position") - F.col("item_at")).alias("shift"),
                                              F.arrays_zip("item_slots", "slots").alias("slots"))
+    met = stored(met, "benchmark-windows")  # small, and read twice
     place = ["doc_id", "item_id", "shift"]
     series = met.groupBy(*place).agg(F.countDistinct("position").alias("windows"), F.min("position").alias("first_word"), F.max("position").alias("last"))
     values = met.select(*place, F.explode("slots").alias("slot")).select(*place, "slot.*").distinct().groupBy(*place).agg(
