@@ -1,19 +1,23 @@
 """Change capture on the account table by an id high-water mark, and a replayable consumer.
 
 Each poll reads only rows whose id is above the mark (the filter reaches the Parquet scan, so row
-groups below the mark are skipped) and appends them to the published log as one new ``poll=N``
-folder. The mark is not stored apart from the data: it is the largest id in the committed log, so
-the mark and the log can never disagree; a poll interrupted before its write commits leaves
-neither new rows nor a new mark. The consumer is a Structured Streaming query over the log with its
+groups below the mark are skipped) and publishes them in the log as one new ``poll=N`` folder. The
+mark is not stored apart from the data: it is the largest id in the log, so the mark and the log can
+never disagree. The rows are first written to a folder that readers skip and published by one rename,
+so a poll interrupted at any point leaves neither new rows nor a new mark. This needs a file system
+whose renames are atomic. The consumer is a Structured Streaming query over the log with its
 own checkpoint, so it starts from the earliest entry and, after a stop, resumes without repeats.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import run_dir
+from lakeworks.sources.files import publish_folder
 
 LOG_SCHEMA = "id bigint, name string, poll bigint"
 
@@ -48,7 +52,9 @@ def poll_changes(source: DataFrame, log_dir: str) -> int:
     if new.isEmpty():
         return 0
     poll = last + 1
-    new.withColumn("poll", F.lit(poll).cast("bigint")).write.mode("append").partitionBy("poll").parquet(log_dir)
+    staged = f"{log_dir}/_staged-{uuid.uuid4().hex}"
+    new.write.parquet(staged)
+    publish_folder(spark, staged, f"{log_dir}/poll={poll}")
     return poll
 
 

@@ -31,6 +31,7 @@ ORDER_COLUMNS = ["partition_0", "date", "open", "high", "low", "close", "adj_clo
 MOVING_ROWS = 6
 THIN_EVERY = 4
 BUCKET_ROWS = 1_000_000
+LOST_FOLDERS = "lost_folders"
 
 
 def price_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +51,8 @@ def register_quotes(spark: SparkSession, root: str, table: str = "prices.quotes"
 
     The column types are inferred from the files on first registration. Every registration syncs
     the partitions with the folders: new folders are added, folders that are gone are dropped.
-    Returns the partitions that were dropped (the folders the table has lost).
+    Returns the partitions that were dropped. All folders that the table has lost and that have not come
+    back are listed in its property ``LOST_FOLDERS``, separated by slashes.
     """
     db = table.split(".")[0] if "." in table else None
     if db:
@@ -65,6 +67,11 @@ def register_quotes(spark: SparkSession, root: str, table: str = "prices.quotes"
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
     after = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").select("key", "value").collect())
+    noted = set(filter(None, properties.get(LOST_FOLDERS, "").split("/")))
+    lost = (noted | before) - after
+    if lost != noted:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{LOST_FOLDERS}' = '{'/'.join(sorted(lost))}')")
     return sorted(before - after)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,11 @@ def sink_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", sing
     out = df.coalesce(1) if single_file else df
     out.write.mode(mode).option("header", header).option("sep", sep).csv(path)
     return path
+
+
+def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
+    """Renames a finished folder to the name that readers know; an error if that name is taken."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(final)) or not files.rename(path(staged), path(final)):
+        raise FileExistsError(f"{final} could not be published")

@@ -37,3 +37,18 @@ def test_polls_follow_the_mark(spark, sf, tmp_path):
     accounts.replay_log(spark, log_dir, sink, ckpt, timeout_s=300)
     accounts.replay_log(spark, log_dir, sink, ckpt, timeout_s=300)
     assert spark.read.parquet(sink).count() == table.count()
+
+
+def test_interrupted_poll_publishes_nothing(spark, sf, tmp_path, monkeypatch):
+    log_dir = str(tmp_path / "log")
+    table = accounts.accounts(spark, sf)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(accounts, "publish_folder", stopped)
+        accounts.poll_changes(table, log_dir)
+    assert accounts.log_mark(spark, log_dir) == (None, 0)
+    assert accounts.poll_changes(table, log_dir) == 1
+    assert accounts.read_log(spark, log_dir).count() == table.count()

@@ -70,3 +70,23 @@ def test_zipped_csv_round_trip(spark, tmp_path):
     assert got.count() == 6
     vals = sorted((r.date, r.close, r.volume) for r in got.collect())
     assert vals[0] == ("2024-01-02", 1.5, 7) and ("2024-01-03", None, 8) in vals
+
+
+def test_registration_marks_lost_folders(spark, tmp_path):
+    files, table = str(tmp_path / "files"), "prices.marked"
+    # Made up for the test: one price row for one ticker.
+    row = spark.createDataFrame([("2020-01-02", 1.0, "kept")], "date string, open double, partition_0 string")
+    row.write.partitionBy("partition_0").option("header", True).csv(files)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    lost = lambda: dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(quotes.LOST_FOLDERS)
+    assert quotes.register_quotes(spark, files, table) == [] and not lost()
+    folder = tmp_path / "files" / "partition_0=gone"
+    folder.mkdir()
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (partition_0 = 'gone') LOCATION '{folder}'")
+    folder.rmdir()
+    assert quotes.register_quotes(spark, files, table) == ["partition_0=gone"]
+    assert quotes.register_quotes(spark, files, table) == [] and lost() == "partition_0=gone"
+    folder.mkdir()
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (partition_0 = 'gone') LOCATION '{folder}'")
+    quotes.register_quotes(spark, files, table)
+    assert lost() == ""
