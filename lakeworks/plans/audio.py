@@ -1,10 +1,9 @@
 """Audio features: silence trimming, STFT magnitude spectrogram, decibels, peak frequency, mel bands.
 
-A clip is one row holding its samples. Every clip is padded with half a frame of zeros on each side
-and cut into centred frames of ``N_FFT`` samples every ``HOP`` samples, one row per frame, by strided
-NumPy views (linear in the clip length). Frames are then spread over the cluster, so a long clip is
-transformed by many tasks, and the FFT runs as a vectorised pandas UDF over Arrow batches of frames
-(one NumPy ``rfft`` per batch). Per-clip reductions (loudest bin, first and last loud frame) are grouped
+A clip is one row holding its samples. Frames are centred, ``N_FFT`` samples long and start every ``HOP``
+samples, with zeros beyond both ends of the clip. Slices of raw samples are spread over the cluster, so a
+long clip is transformed by many tasks; frames are cut as NumPy views where their slice lands, and one
+``rfft`` transforms all frames of a slice. Per-clip reductions (loudest bin, first and last loud frame) are grouped
 aggregates with map-side partial results.
 """
 
@@ -13,11 +12,11 @@ from __future__ import annotations
 import functools
 import io
 import wave
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
@@ -31,40 +30,55 @@ N_MELS = 128
 TOP_DB = 80.0
 SILENCE_DB = 60.0
 AMIN = 1e-5
-FRAMES_PER_BATCH = 256
+SLICE_FRAMES = 256
 
 
 def audio_clips(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/audio_clips.parquet")
 
 
-def _frame_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sample_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     half = N_FFT // 2
     for batch in batches:
         for cid, sr, samples in zip(batch["clip_id"], batch["sr"], batch["samples"]):
-            x = np.asarray(samples, dtype=np.float64)
-            padded = np.concatenate([np.zeros(half), x, np.zeros(half)])
+            x = np.asarray(() if samples is None else samples)
             n = len(x) // HOP + 1
-            view = np.lib.stride_tricks.sliding_window_view(padded, N_FFT)[::HOP][:n]
-            for lo in range(0, n, FRAMES_PER_BATCH):
-                part = view[lo:lo + FRAMES_PER_BATCH]
-                yield pd.DataFrame({"clip_id": cid, "sr": sr, "frame": np.arange(lo, lo + len(part), dtype=np.int32),
-                                    "x": list(part)})
+            for lo in range(0, n, SLICE_FRAMES):
+                count = min(SLICE_FRAMES, n - lo)
+                part = x[max(0, lo * HOP - half):(lo + count - 1) * HOP + half]
+                yield pd.DataFrame({"clip_id": [cid], "sr": [sr], "frame": [lo], "n_frames": [count], "x": [part]})
 
 
-def frames(clips: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``clip_id, sr, frame, x`` with ``x`` the 2048 samples of the centred frame (zeros outside).
+def sample_slices(clips: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``clip_id, sr, frame, n_frames, x``: raw samples of up to 256 frames, spread over ``partitions`` tasks.
 
-    Each clip is cut by one task with strided NumPy views (linear in the clip length, emitted in
-    batches of 256 frames), then the frames are spread over ``partitions`` tasks for the transforms.
+    Neighbouring slices share the samples that their frames share, so little more than the clips
+    themselves is shuffled. ``frame`` is the first frame of the slice.
     """
+    types = dict(clips.dtypes)
     cut = clips.select("clip_id", "sr", "samples").mapInPandas(
-        _frame_rows, f"clip_id {dict(clips.dtypes)['clip_id']}, sr {dict(clips.dtypes)['sr']}, frame int, "
-                     "x array<double>")
+        _sample_slices, f"clip_id {types['clip_id']}, sr {types['sr']}, frame int, n_frames int, x {types['samples']}")
     n = partitions or int(clips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return cut.repartition(n, "clip_id", "frame")
 
 
+def _frames(first: int, count: int, x: np.ndarray) -> np.ndarray:
+    """The centred frames of a slice, one per row, with zeros beyond both ends of the clip."""
+    padded = np.zeros((count - 1) * HOP + N_FFT)
+    start = max(0, N_FFT // 2 - first * HOP)
+    padded[start:start + len(x)] = x
+    return np.lib.stride_tricks.sliding_window_view(padded, N_FFT)[::HOP]
+
+
+def _per_frame(column: str, measure: Callable[[np.ndarray], np.ndarray]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for s in batch.itertuples():
+                values = measure(_frames(s.frame, s.n_frames, s.x))
+                yield pd.DataFrame({"clip_id": s.clip_id, "sr": s.sr, "frame": np.arange(s.frame, s.frame + s.n_frames), column: list(values)})
+    return run
+
+
 @functools.lru_cache(maxsize=1)
 def hann() -> np.ndarray:
     m = np.arange(N_FFT)
@@ -75,11 +89,13 @@ def _stack(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else np.zeros((0, N_FFT))
 
 
-@pandas_udf(ArrayType(DoubleType()))
-def stft_magnitude(x: pd.Series) -> pd.Series:
-    """|rfft(w · frame)| for every frame of the batch, bins 0 … 1024."""
-    mag = np.abs(np.fft.rfft(_stack(x) * hann(), axis=1))
-    return pd.Series(list(mag))
+def stft_magnitude(x: np.ndarray) -> np.ndarray:
+    """|rfft(w · frame)| for every frame, bins 0 … 1024."""
+    return np.abs(np.fft.rfft(x * hann(), axis=1))
+
+
+def root_mean_square(x: np.ndarray) -> np.ndarray:
+    return np.sqrt((x * x).mean(axis=1))
 
 
 def hz_to_mel(f: np.ndarray) -> np.ndarray:
@@ -123,8 +139,9 @@ def mel_power(mag: pd.Series, sr: pd.Series) -> pd.Series:
 
 
 def spectrogram(clips: DataFrame) -> DataFrame:
-    fr = frames(clips)
-    return fr.select("clip_id", "sr", "frame", stft_magnitude("x").alias("magnitudes"))
+    types = dict(clips.dtypes)
+    return sample_slices(clips).mapInPandas(
+        _per_frame("magnitudes", stft_magnitude), f"clip_id {types['clip_id']}, sr {types['sr']}, frame int, magnitudes array<double>")
 
 
 def decibels(spec: DataFrame, kind: str = "amplitude", col: str = "magnitudes") -> DataFrame:
@@ -137,12 +154,9 @@ def decibels(spec: DataFrame, kind: str = "amplitude", col: str = "magnitudes")
     ref = spec.groupBy("clip_id").agg(F.max(F.array_max(col)).alias("__ref"))
     j = spec.join(ref, "clip_id")
     ref_db = factor * F.log10(F.greatest(F.col("__ref"), F.lit(amin)))
-    raw = F.transform(col, lambda s: factor * F.log10(F.greatest(s, F.lit(amin))) - ref_db)
-    with_db = j.select("clip_id", "frame", raw.alias("__db"))
-    top = with_db.groupBy("clip_id").agg(F.max(F.array_max("__db")).alias("__top"))
-    return (with_db.join(top, "clip_id")
-            .select("clip_id", "frame",
-                    F.transform("__db", lambda d: F.greatest(d, F.col("__top") - TOP_DB)).alias("db")))
+    # The largest value itself lies at 0 dB, so the floor is the same for every clip.
+    db = F.transform(col, lambda s: F.greatest(factor * F.log10(F.greatest(s, F.lit(amin))) - ref_db, F.lit(-TOP_DB)))
+    return j.select("clip_id", "frame", db.alias("db"))
 
 
 def peak_frequency(spec: DataFrame) -> DataFrame:
@@ -160,13 +174,11 @@ def mel_spectrogram(spec: DataFrame) -> DataFrame:
     return spec.select("clip_id", "frame", mel_power("magnitudes", "sr").alias("mel"))
 
 
-def _rms(x: Column) -> Column:
-    return F.sqrt(F.aggregate(x, F.lit(0.0), lambda acc, v: acc + v * v) / N_FFT)
-
-
 def trim_silence(clips: DataFrame) -> DataFrame:
     """Non-silent span of each clip: frames within ``SILENCE_DB`` of the clip's loudest frame."""
-    fr = frames(clips).select("clip_id", "frame", _rms(F.col("x")).alias("rms"))
+    types = dict(clips.dtypes)
+    fr = sample_slices(clips).mapInPandas(
+        _per_frame("rms", root_mean_square), f"clip_id {types['clip_id']}, sr {types['sr']}, frame int, rms double").drop("sr")
     top = fr.groupBy("clip_id").agg(F.max("rms").alias("__top"))
     ratio = F.when(F.col("__top") > 0, F.col("rms") / F.col("__top"))
     loud = fr.join(top, "clip_id").withColumn(
