@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeworks.operators.ordering import running_in_groups
+
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -48,24 +51,49 @@ def missing_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``column_name, q``: exact quantiles per column, linear between order statistics; nulls are ignored.
+
+    Equal values are counted first. The counts are then added up in value order over many tasks, so no task
+    holds all distinct values of a column.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in cols])
+    values = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("x").isNotNull())
+    counts = values.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("same"))
+    ranked = running_in_groups(counts, ["column_name"], ["x"], ["same"])
+    totals = ranked.groupBy("column_name").agg(F.sum("same").alias("n"))
+
+    def at(index: Column) -> Column:
+        here = (F.col("running_same") > index) & (F.col("running_same") - F.col("same") <= index)
+        return F.max(F.when(here, F.col("x")))
+
+    found = []
+    for p in probs:
+        place = (F.col("n") - 1) * F.lit(float(p))
+        low = at(F.floor(place))
+        found.append(low + (at(F.ceil(place)) - low) * F.max(place - F.floor(place)))
+    return ranked.join(totals, "column_name").groupBy("column_name").agg(F.array(*found).alias("q"))
+
+
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, population variance, min, quartiles and max per column.
 
-    Quartiles interpolate linearly between order statistics (``percentile``). That aggregate keeps a
-    value → count map per column, so it is exact and cheap for measurement columns with a bounded
-    number of distinct values; ``approx=True`` switches to ``percentile_approx``'s bounded sketch.
+    Quartiles interpolate linearly between order statistics and are exact; ``approx=True`` takes them
+    from ``percentile_approx``'s bounded sketch in the same pass as all other figures.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile_approx(x, probs, accuracy) if approx else F.percentile(x, probs)
+        q = F.percentile_approx(x, F.array(*[F.lit(p) for p in QUARTILES]), accuracy) if approx else F.lit(None)
         aggs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"), F.var_pop(x).alias("var_pop"), F.min(x).alias("min"),
             q.alias("q"), F.max(x).alias("max")).alias(f"s{len(aggs)}"))
     wide = df.agg(*aggs)
     long = wide.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(cols))])).alias("s"))
+    if not approx:
+        exact = quantiles(df, cols, QUARTILES)
+        long = long.join(exact, F.col("s.column_name") == exact["column_name"], "left").select(F.col("s").withField("q", F.col("q")).alias("s"))
     return long.select(
         F.col("s.column_name").alias("column_name"), F.col("s.count").cast("bigint").alias("count"),
         F.col("s.mean").alias("mean"), F.col("s.std").alias("std"), F.col("s.var_pop").alias("var_pop"),
