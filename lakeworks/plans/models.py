@@ -22,11 +22,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, PolynomialExpansion, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import features as feat
 from lakeworks.operators import linalg
+from lakeworks.operators.relational import mesh_grid
 from lakeworks.plans.patients import LABEL, MEASURES, feature_vectors, patient_roster_merge, read_patients
 from lakeworks.session import run_dir
 
@@ -47,8 +49,11 @@ def minmax_from_train(df: DataFrame, cols: Sequence[str], suffix: str = "_s") ->
     return j.select(*df.columns, *[feat._scaled(c, "minmax").alias(f"{c}{suffix}") for c in cols])
 
 
-def prediction_scores(scored: DataFrame, score: str = "p1", label: str = "label") -> DataFrame:
-    """Per split: n, confusion counts and accuracy, precision, recall, F1 of class 1 at ``score > 0.5``."""
+def prediction_scores(scored: DataFrame, score: str = "p1", label: str = "label", **more: Column) -> DataFrame:
+    """Per split: n, confusion counts and accuracy, precision, recall, F1 of class 1 at ``score > 0.5``.
+
+    ``more`` names further aggregates to compute in the same pass.
+    """
     pred = F.col(score) > 0.5
     pos = F.col(label) == 1
 
@@ -57,7 +62,8 @@ def prediction_scores(scored: DataFrame, score: str = "p1", label: str = "label"
 
     counts = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"), flag(~pred & ~pos).alias("tn"), flag(pred & ~pos).alias("fp"),
-        flag(~pred & pos).alias("fn"), flag(pred & pos).alias("tp"))
+        flag(~pred & pos).alias("fn"), flag(pred & pos).alias("tp"),
+        *[c.alias(name) for name, c in more.items()])
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
 
     def ratio(a: Column, b: Column) -> Column:
@@ -66,7 +72,7 @@ def prediction_scores(scored: DataFrame, score: str = "p1", label: str = "label"
     return counts.select(
         "split", "n", "tn", "fp", "fn", "tp",
         ratio(tp + tn, F.col("n")).alias("accuracy"), ratio(tp, tp + fp).alias("precision"),
-        ratio(tp, tp + fn).alias("recall"), ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+        ratio(tp, tp + fn).alias("recall"), ratio(2 * tp, 2 * tp + fp + fn).alias("f1"), *more)
 
 
 def _p1(col: str = "probability") -> Column:
@@ -153,6 +159,29 @@ def diabetes_linear_svm(spark: SparkSession, root: str) -> DataFrame:
     return s.join(margins, "split").select("split", "n", "accuracy", "precision", "recall", "f1", "on_margin")
 
 
+def svm_decision_boundary(spark: SparkSession, root: str, step: float = 0.2) -> DataFrame:
+    """Fits a linear SVM (C = 1) on glucose and BMI and finds, per mesh line of equal glucose, the lowest BMI
+    on the diabetic side; null where the whole line is on the other side.
+
+    The mesh spans the observed ranges in steps of ``step``; its size depends on them, not on the number of rows.
+    """
+    inputs = ["PlasmaGlucose", "BMI"]
+    rows = linalg.complete_rows(read_patients(spark, root), inputs).where(F.col(LABEL).isNotNull())
+    s = rows.agg(F.count(F.lit(1)).alias("n"), *[f(c).cast("double").alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in inputs]).first()
+    low, high = ([s[f"{side}_{c}"] for c in inputs] for side in ("min", "max"))
+    scaled = [(F.col(c) - lo) / ((hi - lo) or 1.0) for c, lo, hi in zip(inputs, low, high)]
+    train = rows.select(array_to_vector(F.array(*scaled)).alias("features"), F.col(LABEL).cast("double").alias("label")).persist()
+    try:
+        model = LinearSVC(regParam=1.0 / s["n"], maxIter=500, tol=1e-9, standardization=False).fit(train)
+    finally:
+        train.unpersist()
+    lines, points = (int((hi - lo) / step + 1e-6) + 1 for lo, hi in zip(low, high))
+    mesh = mesh_grid(spark, {"line": (0, lines - 1, lines), "point": (0, points - 1, points)}).select(
+        F.round("line").cast("bigint").alias("line"), *[(F.lit(lo) + step * F.col(i)).alias(c) for c, i, lo in zip(inputs, ("line", "point"), low)])
+    value = sum((F.lit(float(w)) * x for w, x in zip(model.coefficients, scaled)), F.lit(float(model.intercept)))
+    return mesh.groupBy("line").agg(F.min(inputs[0]).alias("glucose"), F.min(F.when(value > 0, F.col(inputs[1]))).alias("bmi"))
+
+
 # ---------------------------------------------------------------- polynomial degree sweep
 
 
@@ -179,11 +208,11 @@ def diabetes_model_sweep(spark: SparkSession, root: str, degrees: Sequence[int]
         model = LogisticRegression(regParam=0.0, maxIter=SWEEP_ITERATIONS, tol=1e-6).fit(few_partitions(train))
         warn_unless_converged(model.summary.totalIterations, SWEEP_ITERATIONS, f"the fit of degree {d}")
         scored = model.transform(x).select("split", "label", _p1().alias("p1"))
-        loss = scored.where(F.col("split") == "train").agg(mean_cross_entropy(scored).alias("train_loss"))
-        f1 = prediction_scores(scored).where(F.col("split") == "test").select("f1")
-        results.append(loss.crossJoin(f1).select(
+        per_split = prediction_scores(scored, loss=mean_cross_entropy(scored))
+        results.append(per_split.agg(
             F.lit(d).cast("int").alias("degree"), F.lit(comb(8 + d, d) - 1).cast("bigint").alias("n_features"),
-            "train_loss", F.col("f1").alias("test_f1")))
+            F.max(F.when(F.col("split") == "train", F.col("loss"))).alias("train_loss"),
+            F.max(F.when(F.col("split") == "test", F.col("f1"))).alias("test_f1")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -263,7 +292,7 @@ def train_relu_network(data: DataFrame, hidden: Sequence[int], steps: int, lr: f
 
     Each Spark pass evaluates both losses at the current weights and the train gradient, so pass
     k + 1 reports the losses after step k. Gradients are summed per block of ``GRAD_BLOCK`` weights
-    (one row per task and block), so the reduction never holds more than one block per task.
+    (one row per task and block) as they arrive, so memory does not grow with the number of tasks.
     """
     spark = data.sparkSession
     n_in = len(data.select("features").first()[0])
@@ -274,15 +303,11 @@ def train_relu_network(data: DataFrame, hidden: Sequence[int], steps: int, lr: f
     v = np.zeros(n_params)
     b1, b2, eps = 0.9, 0.999, 1e-8
     history = []
-    zero = F.array_repeat(F.lit(0.0), 0)
     for k in range(steps + 1):
         pb = spark.sparkContext.broadcast(params)
         parts = data.mapInPandas(_step_pass(pb, n_params), "block int, values array<double>")
-        summed = parts.groupBy("block").agg(
-            F.aggregate(F.collect_list("values"), zero,
-                        lambda acc, x: F.when(F.size(acc) == 0, x).otherwise(F.zip_with(acc, x, lambda a, b: a + b)))
-            .alias("values"))
-        rows = {r["block"]: np.asarray(r["values"]) for r in summed.collect()}
+        summed = parts.groupBy("block").agg(Summarizer.sum(array_to_vector("values")).alias("values"))
+        rows = {r["block"]: r["values"].toArray() for r in summed.collect()}
         pb.unpersist()
         tr, va = rows[-1], rows[-2]
         if k:

@@ -82,3 +82,24 @@ def test_relu_gradient_matches_finite_differences():
         down, _ = models._forward_backward(params, x, y, False)
         p[idx] += h
         assert math.isclose(grads[i][idx], (up - down) / (2 * h), rel_tol=1e-4, abs_tol=1e-7)
+
+
+def test_svm_boundary_is_near_the_optimum(spark, sf):
+    rows = models.read_patients(spark, sf).where("BMI IS NOT NULL").select("PlasmaGlucose", "BMI", "Diabetic").toPandas().to_numpy(float)
+    x, y = rows[:, :2], np.where(rows[:, 2] == 1, 1.0, -1.0)
+    low, span = x.min(axis=0), np.ptp(x, axis=0)
+    z = np.column_stack([(x - low) / span, np.ones(len(x))])
+    # Averaged subgradient steps on the same objective, as an independent solution.
+    w, best, least = np.zeros(3), None, math.inf
+    for k in range(60_000):
+        margin = y * (z @ w)
+        loss = np.maximum(0, 1 - margin).sum() + w[:2] @ w[:2] / 2
+        if loss < least:
+            best, least = w.copy(), loss
+        w = w - 3 / (k + 30) ** 0.75 * ((w * [1, 1, 0]) - (y * (margin < 1)) @ z) / len(x) ** 0.5 / 10
+    got = sorted(models.svm_decision_boundary(spark, sf).collect())
+    assert [r.line for r in got] == list(range(int(round(5 * span[0])) + 1))
+    top = low[1] + span[1]
+    for r in got:
+        edge = low[1] + span[1] * -(best[2] + best[0] * (r.glucose - low[0]) / span[0]) / best[1]
+        assert abs((r.bmi if r.bmi is not None else top) - min(max(edge, low[1]), top)) < 2.0
