@@ -10,8 +10,13 @@ holding a large share of all rows is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lakeworks.operators.ordering import moving_average, sample_every_nth
 from lakeworks.sources.files import sink_csv
@@ -49,7 +54,8 @@ def map_types(df: DataFrame) -> DataFrame:
 def register_quotes(spark: SparkSession, root: str, table: str = "prices.quotes") -> list[str]:
     """Registers the ticker folders under ``root`` as one partitioned CSV table; safe to repeat.
 
-    The column types are inferred from the files on first registration. Every registration syncs
+    The column types are inferred from the files on first registration; columns that later files have after
+    the known ones are added, any other change of the columns is an error. Every registration syncs
     the partitions with the folders: new folders are added, folders that are gone are dropped.
     Returns the partitions that were dropped. All folders that the table has lost and that have not come
     back are listed in its property ``LOST_FOLDERS``, separated by slashes.
@@ -57,12 +63,16 @@ def register_quotes(spark: SparkSession, root: str, table: str = "prices.quotes"
     db = table.split(".")[0] if "." in table else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    found = spark.read.option("header", True).option("inferSchema", True).csv(root).drop("partition_0").schema.fields
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in found]
     if not spark.catalog.tableExists(table):
-        inferred = (spark.read.option("header", True).option("inferSchema", True).csv(root)
-                    .drop("partition_0").schema)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.fields)
-        spark.sql(f"CREATE TABLE {table} ({cols}, partition_0 string) USING csv "
+        spark.sql(f"CREATE TABLE {table} ({', '.join(columns)}, partition_0 string) USING csv "
                   f"OPTIONS (header 'true') PARTITIONED BY (partition_0) LOCATION '{root}'")
+    known = [c for c in spark.table(table).columns if c != "partition_0"]
+    if [f.name for f in found[:len(known)]] != known:
+        raise ValueError(f"the files of {table} no longer start with its columns {known}")
+    if len(found) > len(known):
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(columns[len(known):])})")
     before = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
@@ -75,6 +85,22 @@ def register_quotes(spark: SparkSession, root: str, table: str = "prices.quotes"
     return sorted(before - after)
 
 
+def registered_folders(spark: SparkSession, table: str = "prices.quotes") -> DataFrame:
+    """``partition_0, lost, n_rows, n_volume`` for every folder that the table has or has lost."""
+    marks = spark.sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == LOST_FOLDERS)
+    lost = marks.select(F.explode(F.split("value", "/")).alias("partition")).where(F.col("partition") != "")
+    folders = (spark.sql(f"SHOW PARTITIONS {table}").select("partition", F.lit(False).alias("lost"))
+               .unionByName(lost.withColumn("lost", F.lit(True))))
+    names = folders.select(_unescaped(F.substring_index("partition", "=", -1)).alias("partition_0"), "lost")
+    shown = spark.table(table).groupBy("partition_0").agg(F.count(F.lit(1)).alias("n_rows"), F.count("volume").alias("n_volume"))
+    return names.join(shown, "partition_0", "left").fillna(0, ["n_rows", "n_volume"]).select("partition_0", "lost", "n_rows", "n_volume")
+
+
+def _unescaped(folder: Column) -> Column:
+    """A value as it was before it became part of a folder's name; a plus sign there stands for itself."""
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+
+
 def quotes_table(spark: SparkSession, table: str = "prices.quotes") -> DataFrame:
     """The registered table with the price columns in their target types."""
     return map_types(spark.table(table))
@@ -92,7 +118,7 @@ def quotes_to_parquet_table(df: DataFrame, out: str) -> DataFrame:
 def _with_ticker(files: DataFrame) -> DataFrame:
     """Typed rows with ``partition_0`` taken from the ``partition_0=<ticker>`` folder of each file."""
     ticker = F.regexp_extract(F.input_file_name(), r"partition_0=([^/]*)/[^/]*$", 1)
-    return map_types(files.withColumn("partition_0", F.url_decode(ticker)))
+    return map_types(files.withColumn("partition_0", _unescaped(ticker)))
 
 
 def incremental_quotes(spark: SparkSession, source: str, out: str, bookmark: str | None,
@@ -121,6 +147,37 @@ def incremental_quotes(spark: SparkSession, source: str, out: str, bookmark: str
         raise q.exception()
 
 
+# ---------------------------------------------------------------- caller functions
+
+
+def map_and_keep(df: DataFrame, mapper: Callable[[Row], tuple], keep: Callable[[tuple], bool], schema: str) -> DataFrame:
+    """Maps every row to a tuple of ``schema`` with ``mapper`` and keeps the tuples that ``keep`` accepts.
+
+    Both are plain Python functions of the caller. Rows reach them in Arrow batches; nulls arrive as None.
+    """
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [t for t in (mapper(Row(**r)) for r in batch.to_pylist()) if keep(t)]
+            yield pa.RecordBatch.from_pylist([dict(zip(target.names, t)) for t in kept], schema=target)
+
+    return df.mapInArrow(run, schema)
+
+
+def day_range(row: Row) -> tuple[str, str, float | None]:
+    """Ticker, date and the day's price range as a share of the close; None where it cannot be computed."""
+    known = None not in (row.high, row.low) and row.close
+    return row.partition_0, row.date, (row.high - row.low) / row.close if known else None
+
+
+def wide_range_days(spark: SparkSession, root: str, least: float = 0.03) -> DataFrame:
+    """Days on which a price moved by more than ``least`` of its close."""
+    quotes = price_quotes(spark, root).select("partition_0", "date", *[F.col(c).cast("double").alias(c) for c in ("high", "low", "close")])
+    return map_and_keep(quotes, day_range, lambda t: t[2] is not None and t[2] > least,
+                        "partition_0 string, date string, day_range double")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -197,4 +254,9 @@ SELECT partition_0, CAST(date AS DATE) AS date, close FROM (
 ) WHERE pos % 4 = 0 AND pos < total - 1
 """
 
+WIDE_RANGE_DAYS_SQL = """
+SELECT partition_0, date, (CAST(high AS DOUBLE) - CAST(low AS DOUBLE)) / CAST(close AS DOUBLE) AS day_range
+FROM price_quotes WHERE close <> 0 AND (CAST(high AS DOUBLE) - CAST(low AS DOUBLE)) / CAST(close AS DOUBLE) > 0.03
+"""
+
 TICKER_MAX_CLOSE_SQL = "SELECT partition_0, max(close) AS max_close FROM price_quotes GROUP BY partition_0"

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.ordering import surrogate_key
@@ -171,6 +171,25 @@ def time_parts(events: DataFrame) -> DataFrame:
     )
 
 
+def weekly_top(fact: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
+    """The k most played songs of each week (Monday to Sunday, UTC); ties go to the smaller song id.
+
+    Plays are counted per week and song first, so the ranking sees one row per song.
+    """
+    utc = F.to_utc_timestamp("start_time", F.current_timezone())
+    counts = (fact.groupBy(F.date_trunc("week", utc).cast("date").alias("week_start"), "song_id")
+              .agg(F.count(F.lit(1)).alias("plays")))
+    order = Window.partitionBy("week_start").orderBy(F.desc("plays"), "song_id")
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    titles = catalogue.groupBy("song_id").agg(F.min("title").alias("title"))
+    return top.join(titles, "song_id", "left").select("week_start", "rank", "song_id", "title", "plays")
+
+
+def weekly_top_songs(spark: SparkSession, root: str) -> DataFrame:
+    catalogue = song_files(spark, root)
+    return weekly_top(songplay_rows(play_events(spark, root), catalogue), songs_table(catalogue))
+
+
 def write_checked(spark: SparkSession, df: DataFrame, path: str, primary_key: Sequence[str],
                   not_null: Sequence[str], table: str) -> DataFrame:
     """Checks the rules on the rows to be written, writes them, and returns the written table.
@@ -324,3 +343,11 @@ SELECT rule, violations, violations = 0 AS passed FROM (
   UNION ALL SELECT 5, 'not_null_title', count(*) FILTER (WHERE title IS NULL) FROM song_files
 )
 """
+
+WEEKLY_TOP_SONGS_SQL = f"""
+WITH n AS (SELECT CAST(date_trunc('week', start_time) AS DATE) AS week_start, song_id, count(*) AS plays
+           FROM ({SONGPLAYS_FACT_SQL}) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, song_id) AS rank FROM n)
+SELECT week_start, rank, song_id, title, plays
+FROM r JOIN (SELECT song_id, min(title) AS title FROM ({SONGS_DIMENSION_SQL}) GROUP BY song_id) USING (song_id) WHERE rank <= 10
+"""

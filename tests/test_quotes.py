@@ -15,6 +15,7 @@ CASES = {
     "quotes_to_parquet": (quotes.quotes_to_parquet, quotes.QUOTES_TO_PARQUET_SQL),
     "quotes_moving_average": (quotes.quotes_moving_average, quotes.QUOTES_MOVING_AVERAGE_SQL),
     "quotes_every_nth": (quotes.quotes_every_nth, quotes.QUOTES_EVERY_NTH_SQL),
+    "wide_range_days": (quotes.wide_range_days, quotes.WIDE_RANGE_DAYS_SQL),
     "ticker_max_close": (quotes.ticker_max_close, quotes.TICKER_MAX_CLOSE_SQL),
 }
 
