@@ -116,9 +116,13 @@ def _collection_spans(table: pa.Table) -> pa.RecordBatch:
     size = np.asarray(pc.binary_length(segment), dtype=np.int64)
     n, before = len(size), LENGTH - GRAM
     symbols = np.full((before + LENGTH, n), EMPTY, dtype=np.uint8)
-    row = np.repeat(np.arange(n, dtype=np.int32), size)
-    column = np.arange(len(row), dtype=np.int32) + np.repeat((before - distance - np.cumsum(size) + size).astype(np.int32), size)
-    symbols[column, row] = np.frombuffer(b"".join(segment.to_pylist()), dtype=np.uint8)
+    # Positions take many times the memory of the symbols, so they are made for a part of the segments at a time.
+    for at in range(0, n, COLLECTION_SEGMENTS // 8):
+        part = slice(at, at + COLLECTION_SEGMENTS // 8)
+        sizes = size[part]
+        row = np.repeat(np.arange(at, at + len(sizes)), sizes)
+        column = np.arange(len(row)) + np.repeat(before - distance[part] - np.cumsum(sizes) + sizes, sizes)
+        symbols[column, row] = np.frombuffer(b"".join(segment[part].to_pylist()), dtype=np.uint8)
     found = repeated_columns(table.column("anchor").to_numpy(), symbols, LENGTH)
     edges = np.zeros((n, len(found) + 1), dtype=np.int8)
     edges[:, :-1] = found.T
