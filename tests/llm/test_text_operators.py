@@ -155,6 +155,22 @@ def test_quality_counts_and_verdict(docs, nothing, rows):
     assert text_quality.judged_texts(nothing).count() == 0
 
 
+def made_quality_texts(n: int, symbols: int) -> list[str]:
+    """Made-up texts of 150 words: a third common English ones, the others random, each followed by ``symbols`` signs."""
+    rand = random.Random(n)
+    word = lambda: "".join(rand.choice("abcdefghijklmnop") for _ in range(6))
+    weights = [1 / k for k in range(1, 21)]
+    return [" ".join((rand.choices(text_quality.COMMON_WORDS["en"], weights)[0] if rand.random() < 0.3 else word()) + "#" * symbols for _ in range(150)) for _ in range(n)]
+
+
+def test_a_large_source_does_not_set_the_reference(spark):
+    good, bad = made_quality_texts(200, 0), made_quality_texts(400, 3)
+    rows = [(k, t, "en", f"s{k % 5}") for k, t in enumerate(good)] + [(1000 + k, t, "en", "large") for k, t in enumerate(bad)]
+    rows += [(5000, bad[0], None, "s1"), (5001, good[0], None, "s1"), (5002, bad[1], "it", "s2"), (5003, good[1], "it", "s2")]
+    kept = {r.doc_id for r in text_quality.judged_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept").collect()}
+    assert kept == set(range(200)) | {5001, 5003}
+
+
 def test_mixture_reaches_its_weights(spark, nothing):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.when(F.col("id") % 10 > 0, "big").alias("source"))
     found = mixing.mixed(docs, {"big": 1.0, None: 1.0}).groupBy("row.source").count().collect()
