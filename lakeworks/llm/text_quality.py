@@ -7,7 +7,8 @@ out below a length (``LEAST_CHARS``, ``LEAST_WORDS``).
 
 References are built from texts that pass the fixed rules, first per source and then over the sources, so a
 source with many documents counts no more than others. Characters take medians in both steps, which odd texts
-hardly move. Common words are too rare for medians and take means.
+hardly move. Common words are too rare for medians and take means; a text may go up to a share of the distance
+that a text without any common word has (``WORD_LIMIT``), so that such a text always fails.
 
 All steps are built-in column functions. Counts are stored once per document, without its text, so the
 references cost no second reading of the texts.
@@ -26,7 +27,7 @@ from lakeworks.llm.storage import stored
 
 LEAST_CHARS, LEAST_WORDS = 200, 100
 LEAST_DOCUMENTS = 100
-CHARACTER_DISTANCE, WORD_DISTANCE = 0.3, 0.4
+CHARACTER_DISTANCE, WORD_LIMIT = 0.3, 0.78
 # The most common words of each language.
 COMMON_WORDS = {
     "en": "the of and to in is that for it with as was on be at by this are from or".split(),
@@ -95,8 +96,8 @@ def _references(counts: DataFrame) -> DataFrame:
     usual = [F.sum("n").alias("n"), each(median, "characters", len(CLASSES)).alias("usual_characters"), each(F.avg, "shares", COMMON + 1).alias("usual_shares")]
     own = sources.where("lang IS NOT NULL").groupBy(F.col("lang").alias("of")).agg(*usual).where(F.col("n") >= LEAST_DOCUMENTS)
     found = own.withColumn("overall", F.lit(False)).unionByName(sources.agg(*usual).select(F.lit(None).cast("string").alias("of"), "*", F.lit(True).alias("overall")))
-    found = found.withColumn("usual_characters", _shares("usual_characters"))
-    return stored(found.select("of", "overall", "usual_characters", "usual_shares"), "quality-references")
+    found = found.withColumn("usual_characters", _shares("usual_characters")).withColumn("no_common", F.array(*[F.lit(0.0)] * COMMON, F.lit(1.0)))
+    return stored(found.select("of", "overall", "usual_characters", "usual_shares", (WORD_LIMIT * _distance("no_common", "usual_shares")).alias("word_limit")), "quality-references")
 
 
 def judged_texts(docs: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def judged_texts(docs: DataFrame) -> DataFrame:
         F.when(F.col("word_chars") >= LEAST_CHARS, F.when(F.col("overall"), _distance(_one_script("characters"), _one_script("usual_characters")))
                .otherwise(_distance("characters", "usual_characters"))).alias("character_distance"),
         F.when(F.col("n_words") >= LEAST_WORDS, _distance("shares", "usual_shares")).alias("word_distance"))
-    close = (F.coalesce("character_distance", F.lit(0.0)) <= CHARACTER_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= WORD_DISTANCE)
+    close = (F.coalesce("character_distance", F.lit(0.0)) <= CHARACTER_DISTANCE) & F.coalesce(F.col("word_distance") <= F.col("word_limit"), F.lit(True))
     return compared.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                            (~F.col("base_failed") & close).alias("kept"), "character_distance", "word_distance")
 

@@ -171,6 +171,15 @@ def test_a_large_source_does_not_set_the_reference(spark):
     assert kept == set(range(200)) | {5001, 5003}
 
 
+def test_texts_without_common_words_fail(spark):
+    # Made-up keyword list: ordinary letters, but none of the language's common words.
+    rand = random.Random(5)
+    keywords = " ".join("".join(rand.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(150))
+    rows = [(k, t, "en", f"s{k % 5}") for k, t in enumerate([*made_quality_texts(200, 0), keywords])]
+    found = text_quality.judged_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in found.where("NOT kept").collect()] == [200]
+
+
 def test_mixture_reaches_its_weights(spark, nothing):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("ten chars.").alias("text"), F.when(F.col("id") % 10 > 0, "big").alias("source"))
     found = mixing.mixed(docs, {"big": 1.0, None: 1.0}).groupBy("row.source").count().collect()
