@@ -207,6 +207,18 @@ def test_changed_benchmark_questions_are_found(spark):
     assert {(r.doc_id, r.item_id, r.n_changed) for r in found} == {(1, 1, 0), (2, 1, 3)}
 
 
+def test_questions_with_other_names_and_amounts_are_found(spark):
+    # Made-up questions: names open sentences or have two words, amounts follow a currency sign.
+    items = {1: "Tom has 12 apples. Tom buys 5 more apples. How many apples does he have?",
+             2: "A shirt costs $12 and a hat costs $7, so how much do both cost together?",
+             3: "On the way to school Mary Ann finds 3 coins and then she loses one of them again."}
+    texts = {1: items[1].replace("Tom", "Anna").replace("12", "31").replace("5", "8"), 2: items[2].replace("$12", "€45").replace("$7", "-$9"),
+             3: items[3].replace("Mary Ann", "Bob"), 4: "Anna has 31 pears. Later they all go home and nobody counts what is left of them."}
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                            spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.n_words) for r in found) == [(k, k, 0, len(texts[k].split())) for k in (1, 2, 3)]
+
+
 def test_chat_parts_become_placeholders():
     part = lambda **k: {"kind": None, "text": None, "ref": None, "width": None, "height": None, "seconds": None, "pages": None} | k
     # Made-up turn whose text tries to end the turn.
