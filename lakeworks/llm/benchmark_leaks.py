@@ -7,11 +7,13 @@ template words are joined by hash between documents and benchmark items. An occu
 one distance between the two texts; it counts if it spans 13 words or the whole item, and if its placeholders are
 consistent: each value of the item stands for one value in the document throughout.
 
+Verbatim copies need no template: any 13 words that both texts hold in a row count, whatever stands around them.
+
 Before the join, document windows pass a bit table of the benchmark's windows of fixed size (1 MB), so only
 windows that probably match are shuffled; a benchmark that fills the table makes the join larger, never wrong.
 
-Defined results: null texts have no words. Items of fewer than 8 words, and windows with fewer than 4 plain
-words, match nothing, as any text could hold them. Documents without ``doc_id`` are not reported.
+Defined results: null texts have no words. Items of fewer than 8 words, template windows with fewer than 4 plain
+words and verbatim ones with fewer than 4 words that are more than signs match nothing, as any text could hold them. Documents without ``doc_id`` are not reported.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ UNITS = ("mm cm m km in inch inches ft feet foot yd yard yards mile miles mg g k
          "weeks month months year years mph kph hz khz mhz w kw kwh v a j kj cal kcal percent % $ € £ usd eur dollar dollars cent cents "
          "euro euros degrees meter meters metre metres kilometer kilometers kilometre kilometres").split()
 _NUMBER, _NAME, _UNIT = mix(np.arange(1, 4, dtype=np.uint64))
-_INSIDE, _OPENING = range(2)
+_VERBATIM, _INSIDE, _OPENING = range(3)
 _WINDOW_TYPE = "id long, form int, position int, first_word int, end_word int, window long, slots array<long>"
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[list(b"\"'()[]{}.,;:!?*_`")] = True
@@ -84,12 +86,16 @@ def _numbers(bare: Words) -> np.ndarray:
 
 
 def templates(words: Words, units: np.ndarray) -> Iterator[Template]:
-    """The templates without and with names that open a sentence."""
+    """The words as they are, then the templates without and with names that open a sentence."""
     bare = _trimmed(words)
     value = bare.hashes(lower=True)
     lead = words.data[bare.start.clip(max=len(words.data) - 1)]
     capital = (lead >= 0x41) & (lead <= 0x5A) & (bare.start < bare.end)
     number = _numbers(bare)
+    every = np.arange(len(value) + 1)
+    none = np.zeros(len(value), dtype=bool)
+    signs = ~(number | capital | (lead >= 0x61) & (lead <= 0x7A) | (lead >= 0x80)) | (bare.start == bare.end)
+    yield Template(_VERBATIM, LEAKED_WORDS, words, every, value, value, none, signs)
     opens = np.ones(len(value), dtype=bool)
     opens[1:] = _SENTENCE_END[words.data[words.end[:-1] - 1]] | (words.data[words.end[:-1].clip(max=len(words.data) - 1)] == 0x0A)
     opens[words.first[:-1][words.counts() > 0]] = True
@@ -166,7 +172,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     series = met.groupBy(*place).agg(F.countDistinct("position").alias("windows"), F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"))
     values = met.select(*place, F.explode("slots").alias("slot")).select(*place, "slot.*").distinct().groupBy(*place).agg(
         F.count("*").alias("pairs"), F.countDistinct("item_slots").alias("values"), F.sum((F.col("item_slots") != F.col("slots")).cast("long")).alias("n_changed"))
-    needed = F.least("item_windows", F.lit(LEAKED_WORDS - WINDOW + 1))
+    needed = F.when(F.col("form") == _VERBATIM, 1).otherwise(F.least("item_windows", F.lit(LEAKED_WORDS - WINDOW + 1)))
     leaked = series.join(sizes, ["item_id", "form"]).where(F.col("windows") >= needed)
     leaked = leaked.join(values, place, "left").where("pairs IS NULL OR pairs = values").withColumn("n_changed", F.coalesce("n_changed", F.lit(0)))
     # The forms find most occurrences more than once: those inside another one go.

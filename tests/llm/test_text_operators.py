@@ -204,7 +204,8 @@ def test_changed_benchmark_questions_are_found(spark):
              3: item.replace("Alice", "Carla", 1), 4: "Each morning at the farm we rest and nothing else happens to any of us there.", 5: None, 6: ""}
     found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
                                             spark.createDataFrame([(1, item), (2, "Too short"), (3, None)], "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id, r.n_changed) for r in found} == {(1, 1, 0), (2, 1, 3)}
+    assert {(r.doc_id, r.item_id, r.n_changed) for r in found} == {(1, 1, 0), (2, 1, 3), (3, 1, 0)}
+    assert [(r.first_word, r.n_words) for r in found if r.doc_id == 3] == [(6, 16)]  # the words after the changed name
 
 
 def test_questions_with_other_names_and_amounts_are_found(spark):
