@@ -19,10 +19,10 @@ from lakeworks.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents in which no language is recognised and fills in missing languages."""
+    """Drops documents without a letter and fills in missing languages, if any document has one to learn from."""
     model = fit(docs.where(~held_out(F.col("doc_id"))))
-    found = predict(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*[(F.coalesce("row.lang", "lang_pred") if c == "lang" else F.col("row").getField(c)).alias(c) for c in docs.columns])
+    found = predict(docs.where(F.col("text").rlike(r"\p{L}")), model)
+    return found.select(*[(F.coalesce("row.lang", F.nullif("lang_pred", F.lit(UNKNOWN))) if c == "lang" else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakeworks.llm import (benchmark_leaks, chat_format, languages, mixing, near_duplicates, page_text, repeated_bytes,
                            repeated_windows, text_quality)
 from lakeworks.llm.components import connected_components
@@ -144,6 +145,12 @@ def test_language_of_odd_texts(spark, docs, nothing):
     assert languages.predict(docs, languages.fit(nothing)).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_without_any_labels_are_kept(spark):
+    rows = [(1, "some words", None), (2, "12 34 !", None), (3, None, None), (4, "été", None)]
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, found.collect())) == [rows[0], rows[3]]
+
+
 def test_quality_counts_and_verdict(docs, nothing, rows):
     found = {(r.doc_id, r.n_words): r for r in text_quality.judged_texts(docs).collect()}
     for i, text, *_ in rows:
