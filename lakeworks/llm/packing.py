@@ -259,8 +259,8 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def packed(pieces: DataFrame, size: int = SIZE) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``size``, keeping all columns."""
-    rows = pieces.select(F.struct(*[pieces[c] for c in pieces.columns]).alias("row"), pieces["length"].cast("long").alias("length"))
+    """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``size``; columns of these names are replaced."""
+    rows = pieces.select(F.struct(*[pieces[c] for c in pieces.columns if c not in ("sequence_id", "offset")]).alias("row"), pieces["length"].cast("long").alias("length"))
     kind = rows.schema["row"].dataType.simpleString()
     numbered = stored(rows.mapInArrow(_numbered, f"row {kind}, length long, block long, number long"), "numbered-pieces")
     counts = stored(numbered.groupBy("block", "length").count(), "piece-counts")
