@@ -37,7 +37,7 @@ SIZE, END_ID = 2048, 0
 TOKENIZER = "word_bpe_49k.json"
 BLOCK_BYTES = 1 << 21
 #: The memory of words starts anew beyond this size; each word takes so many bytes besides its letters.
-KNOWN_BYTES, WORD_BYTES = 1 << 26, 150
+KNOWN_BYTES, WORD_BYTES, AT_ONCE = 1 << 27, 200, 1024
 PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary"
 #: Patterns enter the fit by groups, with so many gradient steps after each, while they still explain this share of a count.
 FIT_GROUPS, FIT_GROUP, FIT_STEPS, LEAST_GAIN = 30, 256, 120, 0.1
@@ -63,12 +63,15 @@ class WordTokenizer:
         if self.bytes > KNOWN_BYTES:
             self.forget()
         new = [w for w in words if w not in self.known]
-        coded = [c.ids for c in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        flat, sizes = [self.flat], []
+        for at in range(0, len(new), AT_ONCE):  # the tokenizer's own results take far more memory than the ids
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast([w.decode() for w in new[at:at + AT_ONCE]], add_special_tokens=False)]
+            sizes += map(len, coded)
+            flat.append(np.array(list(chain.from_iterable(coded)), dtype=np.uint32))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.bytes += sum(map(len, new)) + WORD_BYTES * len(new)
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum())))
-        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+        self.flat = np.concatenate(flat)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return self.flat, self.bounds[at], self.bounds[at + 1]
 
