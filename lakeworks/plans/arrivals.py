@@ -8,7 +8,7 @@ de-duplication by Catalyst, so only matching rows are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_date, sas_date
@@ -87,12 +87,13 @@ def _period(df: DataFrame, first: str, last: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lake load
 
-def write_lake(spark: SparkSession, clean: DataFrame, path: str, table: str | None = None) -> DataFrame:
+def write_lake(spark: SparkSession, clean: DataFrame, path: str, table: str | None = None,
+               observed: tuple[Observation, list[Column]] | None = None) -> DataFrame:
     """Writes the lake partitioned by file year and month (overwrite), registers it, reads it back.
 
-    The read-back declares the schema so the partition columns stay bigint.
+    The read-back declares the schema so the partition columns stay bigint. ``observed`` counts what is written.
     """
-    sink_parquet(clean, path, partition_by=PARTITION_COLUMNS)
+    sink_parquet(clean, path, partition_by=PARTITION_COLUMNS, observed=observed)
     if table:
         db = table.split(".")[0] if "." in table else None
         if db:
@@ -110,25 +111,25 @@ def arrivals_lake_load(spark: SparkSession, root: str, out: str | None = None,
 
 
 def lake_row_count_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Source rows, distinct converted rows and rows stored in the lake; passed when the last two agree."""
-    path = out or run_dir(spark, "arrivals_lake_rows")
-    raw = read_raw_arrivals(spark, root)
-    clean = clean_records(raw)
-    stored = write_lake(spark, clean, path)
-    src = raw.agg(F.count(F.lit(1)).alias("source_rows"))
-    dist_n = clean.agg(F.count(F.lit(1)).alias("distinct_rows"))
-    st = stored.agg(F.count(F.lit(1)).alias("stored_rows"))
-    return (src.crossJoin(dist_n).crossJoin(st)
+    """Source rows, distinct converted rows and rows stored in the lake; passed when the last two agree.
+
+    The distinct rows are counted while they are written, so the records are converted only once.
+    """
+    raw, written = read_raw_arrivals(spark, root), Observation()
+    stored = write_lake(spark, clean_records(raw), out or run_dir(spark, "arrivals_lake_rows"),
+                        observed=(written, [F.count(F.lit(1)).alias("rows")]))
+    src = raw.agg(F.count(F.lit(1)).alias("source_rows"), F.lit(written.get["rows"]).cast("bigint").alias("distinct_rows"))
+    return (src.crossJoin(stored.agg(F.count(F.lit(1)).alias("stored_rows")))
             .withColumn("passed", F.col("stored_rows") == F.col("distinct_rows")))
 
 
 def lake_null_count_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per-column null counts before writing and after reading the lake back."""
-    path = out or run_dir(spark, "arrivals_lake_nulls")
-    clean = arrivals(spark, root)
-    stored = write_lake(spark, clean, path).select(*RAW_COLUMNS)
-    src = agg.missing_profile(clean).select("column_name", F.col("nulls").alias("source_nulls"))
-    dst = agg.missing_profile(stored).select("column_name", F.col("nulls").alias("stored_nulls"))
+    """Per-column null counts, taken while the lake is written and again after reading it back."""
+    written = Observation()
+    stored = write_lake(spark, arrivals(spark, root), out or run_dir(spark, "arrivals_lake_nulls"),
+                        observed=(written, [F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS]))
+    src = spark.createDataFrame([(c, written.get[c]) for c in RAW_COLUMNS], "column_name string, source_nulls bigint")
+    dst = agg.missing_profile(stored.select(*RAW_COLUMNS)).select("column_name", F.col("nulls").alias("stored_nulls"))
     return (src.join(dst, "column_name", "full")
             .withColumn("passed", F.col("source_nulls").eqNullSafe(F.col("stored_nulls"))))
 
@@ -178,7 +179,7 @@ def top_origins(df: DataFrame, countries: DataFrame, first: str, last: str, k: i
     top = counts.orderBy(F.desc("n"), F.asc_nulls_first("code")).limit(k)
     labels = (countries.select(F.col("code").try_cast("bigint").alias("code"), "country")
               .where(F.col("code").isNotNull()).groupBy("code").agg(F.min("country").alias("country")))
-    return (top.join(F.broadcast(labels), "code", "left")
+    return (top.join(labels, "code", "left")
             .select("code", "country", "n").orderBy(F.desc("n"), F.asc_nulls_first("code")))
 
 
@@ -187,7 +188,7 @@ def top_ports(df: DataFrame, ports: DataFrame, first: str, last: str, k: int = 1
     counts = _period(df, first, last).groupBy(F.col("i94port").alias("code")).agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc_nulls_first("code")).limit(k)
     labels = ports.groupBy("code").agg(F.min_by(F.struct("city", "state"), F.col("city_state")).alias("l"))
-    return (top.join(F.broadcast(labels), "code", "left")
+    return (top.join(labels, "code", "left")
             .select("code", F.col("l.city").alias("city"), F.col("l.state").alias("state"), "n")
             .orderBy(F.desc("n"), F.asc_nulls_first("code")))
 
@@ -240,15 +241,19 @@ def most_visited(df: DataFrame, year: int | None = None, month: int | None = Non
 
 
 def port_day_matrix(df: DataFrame, first: str, last: str, ports: list[str] | None = None) -> tuple[DataFrame, list]:
-    """Port × day sums with gaps as 0, and the days. Only days with data, at most the period's length, are columns."""
+    """Port × day sums with gaps as 0, and the days. Only days with data, at most the period's length, are columns.
+
+    A period without data gives an empty matrix. The sums are stored once, as both days and matrix are read from them.
+    """
     d = _period(df, first, last)
     if ports is not None:
         d = d.where(F.col("i94port").isin(ports))
-    daily = d.groupBy("i94port", "arrdate").agg(F.sum("count").cast("bigint").alias("total")).persist()
+    path = run_dir(df.sparkSession, "port_days")
+    d.groupBy("i94port", "arrdate").agg(F.sum("count").cast("bigint").alias("total")).write.parquet(path)
+    daily = df.sparkSession.read.schema("i94port string, arrdate date, total bigint").parquet(path)
     days = [r[0] for r in daily.select("arrdate").distinct().orderBy("arrdate").collect()]
-    wide = daily.groupBy("i94port").agg(*[
-        F.coalesce(F.sum(F.when(F.col("arrdate") == F.lit(day), F.col("total"))), F.lit(0)).alias(str(day)) for day in days])
-    return wide, days
+    sums = [F.coalesce(F.sum(F.when(F.col("arrdate") == F.lit(day), F.col("total"))), F.lit(0)).alias(str(day)) for day in days]
+    return daily.groupBy("i94port").agg(*sums) if days else daily.select("i94port"), days
 
 
 def port_day_totals(spark: SparkSession, root: str, first: str = "2016-04-20", last: str = "2016-04-25",

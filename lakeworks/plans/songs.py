@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.ordering import surrogate_key
 from lakeworks.operators.tables import check_constraints, replace_table, upsert
 from lakeworks.session import run_dir, shared_root
+from lakeworks.sources.bulk_copy import bulk_copy
 
 # Declared schema of one activity-log event (JSON Lines); reading never infers types.
 EVENT_SCHEMA = (
@@ -91,6 +92,15 @@ def load_event_staging(spark: SparkSession, log_path: str, staging_path: str) ->
     return spark.read.parquet(staging_path).select(*STAGING_COLUMNS)
 
 
+EVENT_COPY_SCHEMA = "event_it bigint, artist string, auth string, firstName string, gender string, itemInSession bigint, lastName string"
+EVENT_COPY_FIELDS = ["itemInSession", "artist", "auth", "firstName", "gender"]
+
+
+def copy_event_log(spark: SparkSession, log_path: str, staging_path: str) -> DataFrame:
+    """Bulk-copies activity-log text with the fields ``EVENT_COPY_FIELDS`` to the staging table: all records or none."""
+    return bulk_copy(spark, log_path, staging_path, EVENT_COPY_SCHEMA, EVENT_COPY_FIELDS, identity="event_it")
+
+
 def plays(events: DataFrame) -> DataFrame:
     """Distinct song-play events with a user."""
     return events.where((F.col("page") == PLAY_PAGE) & (F.col("userId") != "")).distinct()

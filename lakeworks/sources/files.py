@@ -9,24 +9,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                 partitions: int | None = None) -> str:
+                 partitions: int | None = None, observed: tuple[Observation, Sequence[Column]] | None = None) -> str:
     """Writes Parquet, partitioned or flat.
 
     For a partitioned write the rows are first range-partitioned on the partition keys followed by
     a hash of the whole row. Each task then holds a contiguous slice of few partition values and
     writes few files, and a partition value holding a large share of the rows is spread over
     several tasks instead of being written by one.
+
+    ``observed`` takes an observation and the aggregates to fill it with while the rows are written. They are taken
+    after the rows are dealt out, as a range partition first reads its input once to find its bounds.
     """
     w = df
     if partition_by:
         n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
         w = df.withColumn("__spread", spread).repartitionByRange(n, *partition_by, "__spread").drop("__spread")
+    if observed:
+        w = w.observe(observed[0], *observed[1])
     writer = w.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -48,6 +53,11 @@ def sink_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", sing
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def publish_folder(spark: SparkSession, staged: str, final: str) -> None:
     """Renames a finished folder to the name that readers know; an error if that name is taken."""
     path = spark._jvm.org.apache.hadoop.fs.Path
