@@ -38,13 +38,21 @@ def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Answers SQL text over named frames. The names exist for this query only; equal names of other views are kept."""
-    session = spark.newSession()
-    for name, frame in tables.items():
-        path = run_dir(spark, f"sql-{name}")
-        frame.write.parquet(path)
-        session.read.schema(frame.schema).parquet(path).createOrReplaceTempView(name)
-    return session.sql(text)
+    """Answers SQL text over named frames, with its filters and columns pushed down into them.
+
+    The names stand for the frames while the text is analysed. Temporary views of the same names are put back after that.
+    """
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    kept = {name: spark.table(name) for name in tables if name.lower() in views}
+    try:
+        for name, frame in tables.items():
+            frame.createOrReplaceTempView(name)
+        return spark.sql(text)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, frame in kept.items():
+            frame.createOrReplaceTempView(name)
 
 
 MODES_SQL = """

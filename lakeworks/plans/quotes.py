@@ -19,8 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeworks.operators.ordering import moving_average, sample_every_nth
-from lakeworks.sources.files import sink_csv
 from lakeworks.session import run_dir
+from lakeworks.sources.bookmarks import Bookmark, load_new_files
+from lakeworks.sources.files import sink_csv
+from lakeworks.sources.inventory import file_inventory
 
 # Target type of every price column (the mapping from crawled text to typed columns).
 QUOTE_TYPES = [
@@ -109,10 +111,19 @@ def quotes_table(spark: SparkSession, table: str = "prices.quotes") -> DataFrame
 # ---------------------------------------------------------------- typed Parquet and incremental loads
 
 
-def quotes_to_parquet_table(df: DataFrame, out: str) -> DataFrame:
-    """Maps the columns to their types and writes Parquet to ``out`` (overwrite); returns it read back."""
-    map_types(df).write.mode("overwrite").parquet(out)
-    return df.sparkSession.read.parquet(out)
+def load_price_table(spark: SparkSession, source: str, out: str, bookmark: str | None) -> int:
+    """One run over the files of a Parquet price table: maps the columns to their types and stores them in ``out``.
+
+    With a ``bookmark`` folder, the run commits the files it has stored, and later runs add only files that it lacks.
+    Without one, every file is processed and replaces what is in ``out``. Returns the number of files processed.
+    """
+    read = lambda paths: map_types(spark.read.parquet(*paths))
+    if bookmark:
+        return load_new_files(Bookmark(spark, bookmark), source, out, read)
+    files = file_inventory(spark, source).select("path").collect()
+    if files:
+        read([f.path for f in files]).write.mode("overwrite").parquet(out)
+    return len(files)
 
 
 def _with_ticker(files: DataFrame) -> DataFrame:
@@ -212,7 +223,10 @@ def every_nth(df: DataFrame, n: int = THIN_EVERY) -> DataFrame:
 
 
 def quotes_to_parquet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return quotes_to_parquet_table(price_quotes(spark, root), out or run_dir(spark, "quotes_parquet"))
+    """The typed price table in ``out``. Its bookmark lies there as well, so running again adds new files only."""
+    out = out or run_dir(spark, "quotes_parquet")
+    load_price_table(spark, f"{root}/price_quotes.parquet", out, f"{out}/_bookmark")
+    return spark.read.schema(QUOTE_SCHEMA).parquet(out).select(*[c for c, _ in QUOTE_TYPES])
 
 
 def quotes_moving_average(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
-                 partitions: int | None = None, observed: tuple[Observation, Sequence[Column]] | None = None) -> str:
+                 partitions: int | None = None, observed: tuple[Observation, Sequence[Column]] | None = None,
+                 replace_partitions: bool = False) -> str:
     """Writes Parquet, partitioned or flat.
 
     For a partitioned write the rows are first range-partitioned on the partition keys followed by
@@ -24,6 +25,7 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mod
 
     ``observed`` takes an observation and the aggregates to fill it with while the rows are written. They are taken
     after the rows are dealt out, as a range partition first reads its input once to find its bounds.
+    ``replace_partitions`` overwrites only the partition values among the rows and leaves all others.
     """
     w = df
     if partition_by:
@@ -34,7 +36,7 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mod
         w = w.observe(observed[0], *observed[1])
     writer = w.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
     writer.parquet(path)
     return path
 
