@@ -9,10 +9,11 @@ native expressions with the fitted numbers as literals, so it stays in whole-sta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +64,45 @@ def moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     return Moments(tuple(cols), n, mean, cov)
 
 
+def _row_blocks(matrix: np.ndarray) -> pa.RecordBatch:
+    """A matrix as (row, column, value), without its zeros."""
+    i, j = np.nonzero(matrix)
+    return pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(matrix[i, j])], names=["i", "j", "x"])
+
+
+def _summed(vectors: DataFrame, partial: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum over all vectors of a matrix that ``partial`` computes for a block of them.
+
+    Each task adds up its blocks in place and sends one matrix. Spark adds the matrices of all tasks cell by cell, so
+    only the final one reaches the driver.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            if batch.num_rows:
+                total += partial(batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(batch.num_rows, -1))
+        yield _row_blocks(total)
+
+    out = np.zeros(shape)
+    for i, j, x in vectors.mapInArrow(add, "i long, j long, x double").groupBy("i", "j").agg(F.sum("x")).collect():
+        out[i, j] = x
+    return out
+
+
+def vector_moments(df: DataFrame, col: str, size: int) -> Moments:
+    """Count, means and sample covariance of an array column, over the vectors of exactly ``size`` finite numbers.
+
+    The outer products of whole blocks are added up, so the plan does not grow with the number of components.
+    """
+    finite = F.forall(col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = df.where((F.size(col) == size) & finite).select(col)
+    sums = _summed(vectors, lambda x: np.append(x.sum(axis=0), len(x))[None], (1, size + 1))[0]
+    n = int(sums[-1])
+    mean = sums[:-1] / max(n, 1)
+    products = _summed(vectors, lambda x: (x - mean).T @ (x - mean), (size, size))
+    return Moments(tuple(f"{col}[{i}]" for i in range(size)), n, mean, products / max(n - 1, 1))
+
+
 def covariance_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``row_name, col_name, mean (of row_name), covariance`` for every ordered pair; all in Spark."""
     wide = _centred_products(df, cols)
@@ -133,20 +173,24 @@ class Components:
         return out
 
 
-def principal_components(df: DataFrame, cols: Sequence[str]) -> Components:
-    """Eigen-decomposition of the sample covariance of the complete rows.
+def components_of(m: Moments) -> Components:
+    """Eigen-decomposition of the sample covariance.
 
     Components are ordered by eigenvalue, largest first; each is signed so its largest-magnitude
     loading is positive, which makes the result independent of the solver's sign choice.
     """
-    m = moments(complete_rows(df, cols), cols)
     vals, vecs = np.linalg.eigh(m.cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = np.clip(vals[order], 0.0, None), vecs[:, order].T.copy()
     for j in range(len(vecs)):
         if vecs[j][np.argmax(np.abs(vecs[j]))] < 0:
             vecs[j] = -vecs[j]
-    return Components(tuple(cols), m.n, m.mean, vals, vecs)
+    return Components(m.names, m.n, m.mean, vals, vecs)
+
+
+def principal_components(df: DataFrame, cols: Sequence[str]) -> Components:
+    """The principal components of the complete rows of ``cols``."""
+    return components_of(moments(complete_rows(df, cols), cols))
 
 
 def reconstruction_errors(df: DataFrame, pc: Components) -> DataFrame:

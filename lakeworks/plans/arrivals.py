@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_date, sas_date
 from lakeworks.operators import aggregate as agg
+from lakeworks.operators.intervals import shortest_intervals
 from lakeworks.operators.relational import join_lookup_filter
 from lakeworks.plans.labels import COUNTRY_CODES_SQL, PORT_CODES_SQL, country_table, port_table, read_label_texts
 from lakeworks.operators.tables import register_partitioned_table
@@ -282,6 +283,15 @@ def port_moving_average(df: DataFrame, preceding: int = 5) -> DataFrame:
     return daily.withColumn("ma6", F.avg("total").over(w))
 
 
+def port_main_season(spark: SparkSession, root: str) -> DataFrame:
+    """Per port the shortest run of days that brings half of its arrivals; ``total`` counts all of them."""
+    dated = arrivals(spark, root).where(F.col("arrdate").isNotNull())
+    daily = dated.groupBy("i94port", F.unix_date("arrdate").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    season = shortest_intervals(daily, ["i94port"], "day", "n", 0.5)
+    return season.select("i94port", F.date_from_unix_date("first").alias("first_day"), F.date_from_unix_date("last").alias("last_day"),
+                         (F.col("last") - F.col("first") + 1).alias("days"), F.col("inside").alias("arrivals"), "total")
+
+
 def age_quartiles_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate age quartiles per port with a bounded sketch per group (rank error ≤ 1/accuracy)."""
     d = df.where(F.col("i94bir").isNotNull())
