@@ -8,6 +8,8 @@ de-duplication by Catalyst, so only matching rows are shuffled.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from lakeworks.functions.dates import parse_date, sas_date
 from lakeworks.operators import aggregate as agg
 from lakeworks.operators.intervals import shortest_intervals
 from lakeworks.operators.relational import join_lookup_filter
-from lakeworks.plans.labels import COUNTRY_CODES_SQL, PORT_CODES_SQL, country_table, port_table, read_label_texts
-from lakeworks.operators.tables import register_partitioned_table
+from lakeworks.operators.tables import register_partitioned_table, replace_table
+from lakeworks.plans.labels import (COUNTRY_CODES_SQL, COUNTRY_SECTION, PORT_CODES_SQL, PORT_SECTION, code_entries,
+                                    country_table, port_table, read_label_files, read_label_texts)
 from lakeworks.session import run_dir
 from lakeworks.sources.files import sink_parquet
 
@@ -135,6 +138,39 @@ def lake_null_count_check(spark: SparkSession, root: str, out: str | None = None
             .withColumn("passed", F.col("source_nulls").eqNullSafe(F.col("stored_nulls"))))
 
 
+# ---------------------------------------------------------------- decoded table
+
+#: Label column, coded field and section of the label text.
+CODED_FIELDS = [("citizenship", "i94cit", COUNTRY_SECTION), ("residence", "i94res", COUNTRY_SECTION), ("port", "i94port", PORT_SECTION),
+                ("mode", "i94mode", "I94MODE"), ("state", "i94addr", "I94ADDR")]
+#: The label text lists these codes only in a comment.
+VISA_LABELS = {1: "Business", 2: "Pleasure", 3: "Student"}
+
+
+def decoded(records: DataFrame, texts: DataFrame) -> DataFrame:
+    """Adds the label of every coded field; a null or unlisted code gets a null label.
+
+    Number fields match codes with the same number, text fields match exactly. Of several entries for one code in a
+    section the first counts, so no record is doubled.
+    """
+    entries = code_entries(texts)
+    out = records
+    for name, field, section in CODED_FIELDS:
+        code = F.col("code").try_cast("bigint") if field in INTEGER_COLUMNS else F.col("code")
+        labels = (entries.where((F.col("section") == section) & code.isNotNull()).groupBy(code.alias(f"__{name}"))
+                  .agg(F.min_by("label", F.struct("file_name", "line_no")).alias(name)))
+        out = out.join(labels, F.col(field) == F.col(f"__{name}"), "left").drop(f"__{name}")
+    visa = F.create_map(*[F.lit(x) for pair in VISA_LABELS.items() for x in pair])
+    return out.withColumn("visa", F.try_element_at(visa, F.col("i94visa").cast("int")))
+
+
+def arrivals_decoded(spark: SparkSession, root: str, label_files: str, out: str | None = None,
+                     table: str = "lake.arrivals_decoded") -> DataFrame:
+    """The distinct arrival records with all codes spelled out from the label files, stored as a catalog table."""
+    rows = decoded(arrivals(spark, root), read_label_files(spark, label_files))
+    return replace_table(spark, rows, table, out or run_dir(spark, "arrivals_decoded"), uuid.uuid4().hex)
+
+
 # ---------------------------------------------------------------- profiles and rule checks
 
 def arrivals_missing_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,12 @@ def read_label_texts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/label_texts.parquet").select("file_name", "content")
 
 
+def read_label_files(spark: SparkSession, path: str) -> DataFrame:
+    """Label files below ``path``, each whole file as one row; ``file_name`` holds its full path."""
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+
+
 def label_lines(texts: DataFrame) -> DataFrame:
     """One row per line: file_name, line number, text; CR LF and LF both end a line."""
     return texts.select("file_name", F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line"))
