@@ -41,11 +41,15 @@ def unescape(text: str) -> str:
 
 @dataclass
 class PartVisitor:
-    """Flattens the parts of one turn; ``pieces`` is the text so far, ``attachments`` what it refers to."""
+    """Flattens the parts of one turn; ``pieces`` is the text so far, ``attachments`` what it refers to.
+
+    Text parts that follow each other are escaped as one text, or control strings could be put together from them.
+    """
 
     pieces: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
     length: int = 0
+    unescaped: list[str] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['kind']}", self.unknown)(part)
@@ -57,12 +61,17 @@ class PartVisitor:
         self.pieces.append(text)
         self.length += len(text)
 
+    def end_text(self) -> None:
+        self.add(escape("".join(self.unescaped)))
+        self.unescaped = []
+
     def attach(self, part: dict, tokens: int) -> None:
+        self.end_text()
         self.attachments.append({"kind": part["kind"], "ref": part["ref"], "at": self.length, "tokens": tokens})
         self.add(f"<|{part['kind']}|>" * tokens)
 
     def visit_text(self, part: dict) -> None:
-        self.add(escape(part["text"] or ""))
+        self.unescaped.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         patches = math.ceil((part["width"] or 1) / PATCH) * math.ceil((part["height"] or 1) / PATCH)
@@ -82,6 +91,7 @@ def format_turn(role: str | None, parts: list[dict] | None) -> dict:
     start = visitor.length
     for part in parts or []:
         visitor.visit(part)
+    visitor.end_text()
     end = visitor.length
     visitor.add(f"{CLOSE}\n")
     trained = role == TRAINED_ROLE

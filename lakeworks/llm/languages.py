@@ -5,8 +5,9 @@ with marks for word ends). A text's words are scored one by one: a known word by
 other by the mean of its n-grams of the greatest length that is known at all. The sums over all words give
 the language and, normalised, its probability.
 
-The model is fitted on a sample of labelled texts of bounded size (``TRAINING_TEXTS``) and its tables are
-bounded too (``WORDS``, ``GRAMS``), so it can be sent to every task.
+The model is fitted on a sample of labelled texts of bounded size (``TRAINING_TEXTS``), drawn for each language on its
+own, so that rare ones are learned as well. Its tables are bounded too (``WORDS``, ``GRAMS``) and hold what is frequent
+in any language, so it can be sent to every task.
 
 Defined results: a text that is null or has no letters, or any text without a fitted language, is ``und`` with
 score 0. Of languages with equal scores the first in alphabetical order is taken.
@@ -17,12 +18,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.llm.storage import in_small_batches
+
 TRAINING_TEXTS = 8_000
 WORDS, GRAMS, LONGEST = 50_000, 50_000, 4
 UNKNOWN = "und"
@@ -66,18 +70,27 @@ class _WordScores(dict):
 
 
 def _log_frequencies(counts: DataFrame, item: str, most: int, languages: list[str]) -> tuple[list[str], np.ndarray]:
-    """Smoothed log frequencies of the ``most`` most frequent items. Takes (lang, item, n)."""
+    """Smoothed log frequencies of the ``most`` items with the greatest share of a language. Takes (lang, item, n)."""
+    sizes = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
     per_language = [F.sum(F.when(F.col("lang") == language, F.col("n")).otherwise(0)).alias(f"n{i}") for i, language in enumerate(languages)]
-    rows = counts.groupBy(item).agg(F.sum("n").alias("total"), *per_language).orderBy(F.desc("total"), item).limit(most).collect()
+    share = F.array_max(F.array(*[F.col(f"n{i}") / F.lit(float(sizes[language])) for i, language in enumerate(languages)]))
+    rows = counts.groupBy(item).agg(F.count("*"), *per_language).orderBy(F.desc(share), item).limit(most).collect()
     table = np.array([r[2:] for r in rows], dtype=float).reshape(len(rows), len(languages))
     return [r[0] for r in rows], np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * max(len(rows), 1)))
 
 
 def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Learns from ``text`` and ``lang``; of more than about ``texts`` rows a fixed pseudo-random part is used."""
+    """Learns from ``text`` and ``lang``; of more than about ``texts`` rows a fixed pseudo-random part is used.
+
+    Each language gives as many texts as any other, or all it has. Copies of a text are drawn together and count once.
+    """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = min(1.0, texts / max(labelled.select("lang").count(), 1))
-    part = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size")).collect()
+    shares = [(r.lang, min(1 << 20, (texts << 20) // (len(sizes) * r["size"]) + 1)) for r in sizes]
+    drawn = F.lit(False)
+    for language, share in shares:
+        drawn = F.when(F.col("lang") == language, F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share).otherwise(drawn)
+    part = labelled.where(drawn).distinct()
     words = part.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
     words = words.groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     languages = sorted(r[0] for r in words.select("lang").distinct().collect())
@@ -98,9 +111,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = _WordScores(model)
         for batch in batches:
             found = []
-            for text in batch.column("text"):
+            for text in batch.column("row").field("text"):
                 words = _WORD.findall((text.as_py() or "").lower())
-                if not words or not model.languages:
+                # The pattern takes numeric signs like ½ for letters.
+                if not model.languages or not any(map(str.isalpha, chain.from_iterable(words))):
                     found.append((UNKNOWN, 0.0))
                     continue
                 rows = np.fromiter(map(scores.__getitem__, words), dtype=np.int64, count=len(words))
@@ -113,7 +127,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [batch.column("row"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["text"].alias("text"))
+    rows = in_small_batches(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")))
     return rows.mapInArrow(scored, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
 
 

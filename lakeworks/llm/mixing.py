@@ -65,6 +65,12 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, temper: floa
     return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").drop("place")
 
 
+def numbered_copies(copies: DataFrame) -> DataFrame:
+    """The documents of a mixture with the number of each copy; a column of theirs named ``copy_number`` is replaced."""
+    columns = [c for c in copies.schema["row"].dataType.names if c != "copy_number"]
+    return copies.select(*[F.col("row").getField(c).alias(c) for c in columns], F.col("copy").alias("copy_number"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table as a training mixture with tempered source weights."""
-    return mixed(spark.read.parquet(f"{folder}/documents.parquet")).select("row.*", F.col("copy").alias("copy_number"))
+    return numbered_copies(mixed(spark.read.parquet(f"{folder}/documents.parquet")))

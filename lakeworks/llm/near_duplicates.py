@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
-from lakeworks.llm.storage import stored
+from lakeworks.llm.storage import in_small_batches, stored
 from lakeworks.llm.word_arrays import Words, mix, range_hashes, word_blocks
 
 SHINGLE_WORDS = 5
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     if not 80 <= percent <= 100:
         raise ValueError("the bands are made for a similarity of 80 to 100 percent")
-    profiles = stored(docs.select("doc_id", "text").mapInArrow(
+    profiles = stored(in_small_batches(docs.select("doc_id", "text")).mapInArrow(
         _profiles, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>"), "near-profiles")
     named = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = named.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("first"))

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.llm.storage import stored
+from lakeworks.llm.storage import in_small_batches, stored
 from lakeworks.llm.word_arrays import Words, word_blocks
 
 SIZE, END_ID = 2048, 0
@@ -125,7 +125,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE) -> DataFrame
                         pa.Array.from_buffers(pa.binary(), to - at, [None, pa.py_buffer(offsets), packed]),
                     ], names=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES_TYPE)
+    return in_small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(pieces, PIECES_TYPE)
 
 
 def exact_patterns(lengths: np.ndarray, size: int) -> np.ndarray:

@@ -78,6 +78,12 @@ class _Blocks(HTMLParser):
             if tag in _INLINE and self.open[k][0] not in _INLINE:
                 break
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # browsers skip sections of unknown kinds like comments
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self.hidden:
             self.pieces.append(data)
@@ -265,7 +271,8 @@ def main_texts(pages: DataFrame, model: BlockLabeller | None = None) -> DataFram
     Without a ``model``, one is trained on a sample of these pages.
     """
     if model is None:
-        sample = pages.where("html IS NOT NULL").select("html").limit(TRAINING_PAGES).collect()
+        # Chosen by content, so that the order of pages and files does not matter.
+        sample = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).collect()
         model = train_labeller([text for page in sample for _, text in page_blocks(page.html)])
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""A splittable reader of gzip-compressed web archives (WARC).
+"""A splittable reader of gzip-compressed web archives (WARC), and a writer that stores equal pages once.
 
 Archives are series of gzip members, one per record, without an index. Each task gets a range of bytes. It looks
 for the two magic bytes and the method byte of a member, and takes a candidate as real if what it decodes begins
@@ -12,18 +12,21 @@ files and files without a record give no rows; a damaged record raises an error,
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 << 20
 MOST_TASKS = 50_000
+PAGE_URN = "urn:page:"
 _PIECE = 1 << 16
 RECORD_TYPE = ("record_id string, record_type string, uri string, refers_to string, payload binary, payload_bytes long, payload_digest string")
 
@@ -126,3 +129,50 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
         "path", "start", F.least(F.col("start") + range_bytes, "length").alias("end"))
     # The rows are tiny, so Spark would merge all ranges into one task if the number of tasks were left to it.
     return ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS)).mapInArrow(_scan, RECORD_TYPE)
+
+
+def page_of(record: str) -> Column:
+    """The page number in a column of record ids that ``write_archives`` made; null for others."""
+    return F.regexp_extract(record, rf"^<{PAGE_URN}(-?\d+)>$", 1).try_cast("long")
+
+
+def _page_record(page_id: int, url: str | None, payload: bytes, first: int) -> bytes:
+    """A response record, or a revisit of the response of page ``first``."""
+    revisit = page_id != first
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    body = http if revisit else http + payload
+    head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: <{PAGE_URN}{page_id}>",
+            f"WARC-Target-URI: {(url or '').replace(chr(13), ' ').replace(chr(10), ' ')}", "WARC-Date: 2024-01-01T00:00:00Z",
+            f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
+    if revisit:
+        head += [f"WARC-Refers-To: <{PAGE_URN}{first}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+
+def write_archives(pages: DataFrame, folder: str) -> None:
+    """Writes pages (page_id, url, html) as archives, one for each partition; null html is empty.
+
+    Of pages with equal html, the one with the smallest number is stored in full, and the others refer to it. A task
+    that is repeated writes the same file again under the final name. Without pages the folder is empty.
+    """
+    digests = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.unhex(F.sha1("html")))
+    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"))
+    uri = folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
+    files, root = pafs.FileSystem.from_uri(uri)
+    files.create_dir(root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = pafs.FileSystem.from_uri(uri)
+        context = TaskContext.get()
+        name = f"{root}/part-{context.partitionId():06d}"
+        part = f"{name}.{context.taskAttemptId()}"
+        count = 0
+        with files.open_output_stream(part, compression=None) as out:
+            for batch in batches:
+                for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "first"))):
+                    out.write(gzip.compress(_page_record(row[0], row[1], row[2].encode(), row[3]), compresslevel=2, mtime=0))
+                    count += 1
+        files.move(part, f"{name}.warc.gz")
+        yield pa.RecordBatch.from_arrays([pa.array([count])], names=["records"])
+
+    digests.join(firsts, "digest").select("page_id", "url", "html", "first").mapInArrow(write, "records long").agg(F.sum("records")).collect()

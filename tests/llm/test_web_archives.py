@@ -6,7 +6,7 @@ import gzip
 
 import pytest
 
-from lakeworks.llm.web_archives import payload_digest, read_archives, records_in_range
+from lakeworks.llm.web_archives import page_of, payload_digest, read_archives, records_in_range, write_archives
 
 
 def made_record(number: int, payload: bytes) -> bytes:
@@ -42,3 +42,21 @@ def test_damage_is_an_error(tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(made_record(1, bytes(range(256)) * 2000)[:-20])
     with pytest.raises(EOFError):
         list(records_in_range(str(tmp_path / "cut.warc.gz"), 0, 10))
+
+
+def test_equal_pages_refer_to_the_first(spark, tmp_path):
+    """Made-up pages, a null one and copies among them."""
+    pages = [(5, "u5", "<p>a</p>"), (2, None, "<p>a</p>"), (9, "u\r\nX: y", ""), (4, "u4", None), (7, "u7", "<p>é</p>"), (8, "u8", "<p>a</p>")]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), f"{tmp_path}/archives")
+    found = {r.page: r for r in read_archives(spark, f"{tmp_path}/archives", 100).select("*", page_of("record_id").alias("page"), page_of("refers_to").alias("of")).collect()}
+    assert len(found) == len(pages)
+    for page, _, html in pages:
+        first = min(p for p, _, other in pages if (other or "") == (html or ""))
+        row, payload = found[page], (html or "").encode()
+        assert (row.record_type, row.of) == (("response", None) if page == first else ("revisit", first))
+        assert (row.payload_bytes, row.payload_digest) == (len(payload), payload_digest(payload))
+
+
+def test_no_pages(spark, tmp_path):
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/none")
+    assert read_archives(spark, f"{tmp_path}/none").count() == 0
