@@ -126,6 +126,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=["row", "lang_pred", "score"])
+        pa.default_memory_pool().release_unused()  # the worker stays for the next stages
 
     rows = in_small_batches(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")))
     return rows.mapInArrow(scored, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")

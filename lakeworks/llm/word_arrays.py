@@ -34,16 +34,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=16)
-def _power_table(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """base**0 .. base**(n - 1), modulo 2**64."""
-    return _power_table(int(base), 1 << max(n - 1, 1).bit_length())[:n]
+    """base**0 .. base**(n - 1), modulo 2**64. One table is kept for each base, unless a very long text needs more."""
+    table = _POWERS.get(int(base), np.ones(1, dtype=np.uint64))
+    if len(table) < n:
+        table = np.full(1 << (n - 1).bit_length(), base, dtype=np.uint64)
+        table[0] = 1
+        np.multiply.accumulate(table, out=table)
+        if len(table) <= 4 * BLOCK_BYTES:
+            _POWERS[int(base)] = table
+    return table[:n]
 
 
 @lru_cache(maxsize=16)
