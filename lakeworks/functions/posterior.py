@@ -58,6 +58,16 @@ def _sigma_grid(n: int, ss: float, outside: float, sigma_scale: float) -> np.nda
     return np.unique(np.concatenate(parts))
 
 
+def _sigma_density(n: int, mean: float, ss: float, mu_lo: float, mu_hi: float,
+                   sigma_scale: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Values of σ with their posterior density (up to a factor), and the moments of the cut normal of μ given each."""
+    sig = _sigma_grid(n, ss, max(mu_lo - mean, mean - mu_hi, 0.0), sigma_scale)
+    s = sig / math.sqrt(n)
+    mass, shift, spread = truncated_normal((mu_lo - mean) / s, (mu_hi - mean) / s)
+    logw = -sig ** 2 / (2 * sigma_scale ** 2) - (n - 1) * np.log(sig) - ss / (2 * sig ** 2) + mass
+    return sig, np.exp(logw - np.max(logw)), shift, spread
+
+
 def normal_model_posterior(n: int, mean: float, ss: float, mu_lo: float, mu_hi: float,
                            sigma_scale: float) -> dict[str, float]:
     """Posterior moments of (μ, σ) for x ~ Normal(μ, σ), μ ~ Uniform[mu_lo, mu_hi], σ ~ HalfNormal(scale).
@@ -66,11 +76,8 @@ def normal_model_posterior(n: int, mean: float, ss: float, mu_lo: float, mu_hi:
     integral over σ uses the trapezoid rule on a grid that joins a wide log-spaced sweep of the
     prior with a dense sweep around the likelihood peak, so it stays accurate for any n.
     """
-    sig = _sigma_grid(n, ss, max(mu_lo - mean, mean - mu_hi, 0.0), sigma_scale)
+    sig, w, shift, spread = _sigma_density(n, mean, ss, mu_lo, mu_hi, sigma_scale)
     s = sig / math.sqrt(n)
-    mass, shift, spread = truncated_normal((mu_lo - mean) / s, (mu_hi - mean) / s)
-    logw = -sig ** 2 / (2 * sigma_scale ** 2) - (n - 1) * np.log(sig) - ss / (2 * sig ** 2) + mass
-    w = np.exp(logw - np.max(logw))
     m1 = mean + s * shift
     norm = np.trapezoid(w, sig)
 
@@ -87,6 +94,60 @@ def normal_model_posterior(n: int, mean: float, ss: float, mu_lo: float, mu_hi:
     }
 
 
+def _mu_density(n: int, mean: float, ss: float, mu_lo: float, mu_hi: float, sigma_scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Values of μ with their posterior density (up to a factor).
+
+    The values lie ever closer towards the peak. For each, σ is integrated out in log σ, where the integrand has one peak
+    at a known place and falls off fast on both sides, so that a few hundred points give full accuracy.
+    """
+    peak = min(max(mean, mu_lo), mu_hi)
+    steps = np.geomspace(1e-8, 1.0, 1500) * (mu_hi - mu_lo)
+    mu = np.unique(np.clip(np.concatenate([peak - steps, peak + steps, [mu_lo, mu_hi]]), mu_lo, mu_hi))
+    a = np.maximum(ss + n * (mu - mean) ** 2, 1e-18)[:, None]
+    top = 2 * a / (n - 1 + np.sqrt((n - 1) ** 2 + 4 * a / sigma_scale ** 2))
+    width = 12 / np.sqrt(2 * a / top + 2 * top / sigma_scale ** 2)
+    centre, scale = np.log(top) / 2, np.log(a / n) / 2
+    low = np.maximum(centre - width, np.minimum(scale, math.log(sigma_scale)) - 3)
+    high = np.minimum(centre + width, np.maximum(scale, math.log(sigma_scale)) + 3)
+    u = low + (high - low) * np.linspace(0, 1, 400)
+    logp = -(n - 1) * u - a * np.exp(-2 * u) / 2 - np.exp(2 * u) / (2 * sigma_scale ** 2)
+    most = logp.max(axis=1, keepdims=True)
+    logd = most[:, 0] + np.log(np.trapezoid(np.exp(logp - most), u, axis=1))
+    return mu, np.exp(logd - logd.max())
+
+
+def shortest_interval(x: np.ndarray, density: np.ndarray, mass: float) -> tuple[float, float]:
+    """Shortest interval that holds ``mass`` of a density with one peak, given at increasing ``x``.
+
+    The density is equal at both ends, unless one of them is the first or last ``x``.
+    """
+    share = np.concatenate([[0.0], np.cumsum((density[1:] + density[:-1]) / 2 * np.diff(x))])
+    share /= share[-1]
+    k = int(np.argmax(density))
+    low, high = 0.0, float(density[k])
+    for _ in range(60):
+        level = (low + high) / 2
+        ends = np.interp(level, density[:k + 1], x[:k + 1]), np.interp(level, density[k:][::-1], x[k:][::-1])
+        inside = np.diff(np.interp(ends, x, share))[0]
+        low, high = (level, high) if inside > mass else (low, level)
+    return float(ends[0]), float(ends[1])
+
+
+def normal_model_intervals(n: int, mean: float, ss: float, mu_lo: float, mu_hi: float, sigma_scale: float,
+                           mass: float) -> tuple[float | None, float | None, float | None, float | None]:
+    """Shortest intervals of μ and of σ under the model of ``normal_model_posterior``: lower and upper bound of each.
+
+    Two or more equal values within the range of μ have no posterior, as the density near σ = 0 has no finite integral;
+    their bounds are None.
+    """
+    if n >= 2 and ss == 0 and mu_lo <= mean <= mu_hi:
+        return None, None, None, None
+    mu = shortest_interval(*_mu_density(n, mean, ss, mu_lo, mu_hi, sigma_scale), mass)
+    sigma, density, _, _ = _sigma_density(n, mean, ss, mu_lo, mu_hi, sigma_scale)
+    low, high = shortest_interval(sigma, density, mass)
+    return *mu, 0.0 if low == sigma[0] else low, high
+
+
 def beta_hdi(alpha: float, beta: float, mass: float = 0.94, points: int = 200001) -> tuple[float, float]:
     """Shortest interval of a Beta(α, β) (α, β ≥ 1) holding ``mass`` of the probability.
 

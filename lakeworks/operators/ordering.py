@@ -155,3 +155,30 @@ def running_in_groups(df: DataFrame, group: Sequence[str], order_by: Sequence[st
         out = out.withColumn(f"running_{s}", F.col(f"__off_{s}") + F.col(f"__run_{s}"))
     drop = ["__pid", "__mid", "__lk", "__off", *[f"__{p}_{s}" for s in sums for p in ("run", "off")]]
     return out.drop(*drop)
+
+
+def number_runs(df: DataFrame, group: Sequence[str], order_by: Sequence[str], state: str, col: str = "run",
+                partitions: int | None = None) -> DataFrame:
+    """Numbers the runs of each group 1, 2, …: longest stretches of rows, in ``order_by`` order, with the same ``state``.
+
+    Nulls count as equal. As in ``running_in_groups``, a large group spans many tasks: each (task, group) slice numbers
+    the changes inside it, and a table of slices with their first and last state tells where a run goes on across tasks.
+    """
+    keys = _order_cols([*group, *order_by])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = _fix_rows(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                       .withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()))
+    inside = Window.partitionBy("__pid", *group).orderBy("__mid")
+    changed = (F.row_number().over(inside) > 1) & ~F.lag(state).over(inside).eqNullSafe(F.col(state))
+    marked = ranged.withColumn("__new", changed.cast("bigint")).withColumn("__new", F.sum("__new").over(inside))
+    slices = marked.groupBy("__pid", *group).agg(
+        F.min_by(state, "__mid").alias("__first"), F.max_by(state, "__mid").alias("__last"), F.max("__new").alias("__changes"))
+    across = Window.partitionBy(*group).orderBy("__pid")
+    starts = (F.row_number().over(across) == 1) | ~F.lag("__last").over(across).eqNullSafe(F.col("__first"))
+    slices = slices.withColumn("__starts", starts.cast("bigint"))
+    reached = F.sum(F.col("__starts") + F.col("__changes")).over(across) - F.col("__changes")
+    named = slices.select(F.col("__pid").alias("__of"), *[F.col(g).alias(f"__g_{g}") for g in group], reached.alias("__off"))
+    same = F.col("__pid") == F.col("__of")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"__g_{g}"))
+    return marked.join(named, same).select(*df.columns, (F.col("__off") + F.col("__new")).alias(col))

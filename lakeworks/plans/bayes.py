@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.posterior import beta_hdi, normal_model_posterior
+from lakeworks.functions.posterior import beta_hdi, normal_model_intervals, normal_model_posterior
 from lakeworks.operators.ordering import running_in_groups
 from lakeworks.plans.patients import PATIENT_COLUMNS, read_doctors, read_patients
 
@@ -105,6 +105,20 @@ def glucose_normal_posterior(spark: SparkSession, root: str) -> DataFrame:
     return post.drop("sigma_sq_mean")
 
 
+def glucose_posterior_intervals(spark: SparkSession, root: str, mass: float = HDI_MASS) -> DataFrame:
+    """Shortest intervals that hold ``mass`` of the posterior of μ and of σ per physician; null where there is no posterior."""
+    bounds = ["mu_lo", "mu_hi", "sigma_lo", "sigma_hi"]
+
+    def intervals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [normal_model_intervals(int(n), float(m), float(ss), MU_LOW, MU_HIGH, SIGMA_SCALE, mass)
+                     for n, m, ss in zip(b["n"], b["xbar"], b["ss"])]
+            yield pd.concat([b[["Physician", "n"]], pd.DataFrame(found, columns=bounds, index=b.index, dtype="float64")], axis=1)
+
+    stats = glucose_stats(physician_pairs(spark, root)).where(F.col("n") > 0)
+    return stats.mapInPandas(intervals, "Physician string, n bigint, " + ", ".join(f"{c} double" for c in bounds))
+
+
 def glucose_predictive_check(spark: SparkSession, root: str, z: float = Z94) -> DataFrame:
     """Share of each physician's glucose values inside the central 94% of the posterior predictive.
 

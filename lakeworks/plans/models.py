@@ -172,7 +172,7 @@ def svm_decision_boundary(spark: SparkSession, root: str, step: float = 0.2) ->
     scaled = [(F.col(c) - lo) / ((hi - lo) or 1.0) for c, lo, hi in zip(inputs, low, high)]
     train = rows.select(array_to_vector(F.array(*scaled)).alias("features"), F.col(LABEL).cast("double").alias("label")).persist()
     try:
-        model = LinearSVC(regParam=1.0 / s["n"], maxIter=500, tol=1e-9, standardization=False).fit(train)
+        model = LinearSVC(regParam=1.0 / s["n"], maxIter=500, tol=1e-7, standardization=False).fit(train)
     finally:
         train.unpersist()
     lines, points = (int((hi - lo) / step + 1e-6) + 1 for lo, hi in zip(low, high))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.operators.ordering import surrogate_key
+from lakeworks.operators.ordering import number_runs, surrogate_key
 from lakeworks.operators.tables import check_constraints, replace_table, upsert
 from lakeworks.session import run_dir, shared_root
 from lakeworks.sources.bulk_copy import bulk_copy
@@ -200,6 +200,25 @@ def weekly_top_songs(spark: SparkSession, root: str) -> DataFrame:
     return weekly_top(songplay_rows(play_events(spark, root), catalogue), songs_table(catalogue))
 
 
+def level_history(events: DataFrame) -> DataFrame:
+    """Spells of each user on one level, from the first event of a spell to that of the next; the last one is open.
+
+    Events delivered twice count once. Events of one instant are added up first, ``free`` before ``paid``.
+    """
+    known = events.where(F.col("userId") != "").distinct()
+    moments = known.groupBy(F.col("userId").cast("bigint").alias("user_id"), "ts", "level").agg(F.count(F.lit(1)).alias("events"))
+    spells = (number_runs(moments, ["user_id"], ["ts", "level"], "level", "spell").groupBy("user_id", "spell")
+              .agg(F.first("level").alias("level"), F.timestamp_millis(F.min("ts")).alias("valid_from"), F.sum("events").alias("events")))
+    following = spells.select("user_id", (F.col("spell") - 1).alias("spell"), F.col("valid_from").alias("valid_to"))
+    return spells.join(following, ["user_id", "spell"], "left").select(
+        "user_id", F.col("spell").cast("int").alias("spell"), "level", "valid_from", "valid_to", "events")
+
+
+def user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each user was on the free and on the paid level."""
+    return level_history(play_events(spark, root))
+
+
 def write_checked(spark: SparkSession, df: DataFrame, path: str, primary_key: Sequence[str],
                   not_null: Sequence[str], table: str) -> DataFrame:
     """Checks the rules on the rows to be written, writes them, and returns the written table.
@@ -361,3 +380,19 @@ r AS (SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY plays DESC,
 SELECT week_start, rank, song_id, title, plays
 FROM r JOIN (SELECT song_id, min(title) AS title FROM ({SONGS_DIMENSION_SQL}) GROUP BY song_id) USING (song_id) WHERE rank <= 10
 """
+
+USER_LEVEL_HISTORY_SQL = """
+WITH moments AS (
+  SELECT CAST(userId AS BIGINT) AS user_id, ts, level, count(*) AS events
+  FROM (SELECT DISTINCT * FROM play_events WHERE userId <> '') GROUP BY ALL
+), marked AS (
+  SELECT *, level IS DISTINCT FROM lag(level) OVER w OR row_number() OVER w = 1 AS changed FROM moments
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, level)
+), numbered AS (
+  SELECT *, CAST(count(*) FILTER (WHERE changed) OVER (PARTITION BY user_id ORDER BY ts, level) AS INTEGER) AS spell FROM marked
+), spells AS (
+  SELECT user_id, spell, any_value(level) AS level, make_timestamp(min(ts) * 1000) AS valid_from, CAST(sum(events) AS BIGINT) AS events
+  FROM numbered GROUP BY user_id, spell
+)
+SELECT user_id, spell, level, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY spell) AS valid_to, events FROM spells
+"""

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lakeworks.functions.posterior import beta_hdi, normal_model_posterior
+from lakeworks.functions.posterior import beta_hdi, normal_model_intervals, normal_model_posterior
 from lakeworks.plans import bayes
 from lakeworks.testing import compare, duckdb_connection
 
@@ -130,3 +130,37 @@ def test_interval_and_rate_on_tiny(spark, tiny):
     assert [r.k for r in seq] == [1, 2, 3, 4, 5]
     assert [r.successes for r in seq] == [1, 1, 1, 2, 3]
     assert seq[-1].mean == pytest.approx(4 / 7)
+
+
+def _brute_intervals(x: np.ndarray, mass=0.94, scale=40.0):
+    """Densest cells of a grid over (μ, σ), summed over the other axis, until they hold ``mass``."""
+    mu, sig = np.linspace(80, 130, 4001), np.geomspace(1e-3, 500, 5001)
+    m, s = np.meshgrid(mu, sig)
+    logp = -s ** 2 / (2 * scale ** 2) - len(x) * np.log(s) - (((x - x.mean()) ** 2).sum() + len(x) * (m - x.mean()) ** 2) / (2 * s ** 2)
+    p = np.exp(logp - logp.max())
+    out = []
+    for at, density in ((mu, np.trapezoid(p, sig, axis=0)), (sig, np.trapezoid(p, mu, axis=1))):
+        weight = density * np.gradient(at)
+        order = np.argsort(-density)
+        inside = at[order[:np.searchsorted(np.cumsum(weight[order]), mass * weight.sum()) + 1]]
+        out += [inside.min(), inside.max()]
+    return out
+
+
+@pytest.mark.parametrize("values", [
+    [150.0], [100.0], [95.0, 140.0], [60.0, 60.0], [60.0, 70.0, 200.0, 65.0, 180.0],
+    list(np.random.default_rng(3).normal(110, 25, 60).round()), list(np.random.default_rng(4).normal(150, 9, 300).round()),
+])
+def test_normal_intervals_match_brute_force(values):
+    x = np.asarray(values)
+    got = normal_model_intervals(len(x), float(x.mean()), float(((x - x.mean()) ** 2).sum()), 80.0, 130.0, 40.0, 0.94)
+    assert got == pytest.approx(_brute_intervals(x), rel=4e-3, abs=2e-3)
+
+
+def test_intervals_per_physician(spark, tiny, odd):
+    got = {r.Physician: tuple(r)[1:] for r in bayes.glucose_posterior_intervals(spark, tiny).collect()}
+    assert {k: v[0] for k, v in got.items()} == {"a": 5, "b": 1, "c": 1}
+    assert got["a"][1:] == pytest.approx(_brute_intervals(np.array([150.0, 90.0, 120.0, 90.0, 120.0])), rel=4e-3)
+    assert normal_model_intervals(3, 100.0, 0.0, 80.0, 130.0, 40.0, 0.94) == (None,) * 4
+    for r in bayes.glucose_posterior_intervals(spark, odd).where("mu_lo IS NOT NULL").collect():
+        assert 80 <= r.mu_lo < r.mu_hi <= 130 and 0 <= r.sigma_lo < r.sigma_hi

@@ -15,6 +15,7 @@ CASES = {
     "artists_dimension": (songs.artists_dimension, songs.ARTISTS_DIMENSION_SQL),
     "time_dimension": (songs.time_dimension, songs.TIME_DIMENSION_SQL),
     "user_level_upsert": (songs.user_level_upsert, songs.USER_LEVEL_UPSERT_SQL),
+    "user_level_history": (songs.user_level_history, songs.USER_LEVEL_HISTORY_SQL),
     "weekly_top_songs": (songs.weekly_top_songs, songs.WEEKLY_TOP_SONGS_SQL),
     "song_staging_key_check": (songs.song_staging_key_check, songs.SONG_STAGING_KEY_CHECK_SQL),
 }
