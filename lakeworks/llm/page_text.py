@@ -37,20 +37,32 @@ _HIDDEN = set("head script style noscript template title textarea select button
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
 
+@lru_cache(maxsize=100_000)
+def _places(words: tuple[str, ...]) -> frozenset[int]:
+    """Where the words of a path stand in a block's vector."""
+    return frozenset(zlib.crc32(word.encode()) % PATH_SIZE for word in words)
+
+
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page as (path, text)."""
+    """Collects the text blocks of a page as (places of the path's words, text).
+
+    Each open element keeps the places of all words down to it, so a block costs the same at any depth.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.found: list[tuple[tuple[str, ...], str]] = []
+        self.open: list[tuple[str, frozenset[int]]] = []
+        self.found: list[tuple[frozenset[int], str]] = []
         self.pieces: list[str] = []
         self.hidden = 0
 
+    def path(self) -> frozenset[int]:
+        return self.open[-1][1] if self.open else frozenset()
+
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.found.append((tuple(word for tag, words in self.open if tag not in _INLINE for word in words), text))
+            self.found.append((self.path(), text))
         self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -64,7 +76,7 @@ class _Blocks(HTMLParser):
             self.open, self.hidden = [], 0
         if tag not in _VOID:
             words = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-            self.open.append((tag, (tag, *words)))
+            self.open.append((tag, self.path() if tag in _INLINE else self.path() | _places((tag, *words))))
             self.hidden += tag in _HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
@@ -89,8 +101,8 @@ class _Blocks(HTMLParser):
             self.pieces.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page in order, each with the words of its path."""
+def page_blocks(html: str | None) -> list[tuple[frozenset[int], str]]:
+    """The text blocks of a page in order, each with the places of its path's words."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -98,20 +110,13 @@ def page_blocks(html: str | None) -> list[tuple[tuple[str, ...], str]]:
     return parser.found
 
 
-@lru_cache(maxsize=100_000)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    vector = np.zeros(PATH_SIZE, dtype=np.float32)
-    for word in path:
-        vector[zlib.crc32(word.encode()) % PATH_SIZE] = 1
-    return vector
-
-
-def block_vectors(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
+def block_vectors(blocks: list[tuple[frozenset[int], str]]) -> np.ndarray:
     """One input row per block."""
     out = np.zeros((len(blocks), INPUTS), dtype=np.float32)
     if not blocks:
         return out
-    out[:, :PATH_SIZE] = [_path_vector(path) for path, _ in blocks]
+    for vector, (path, _) in zip(out, blocks):
+        vector[list(path)] = 1
     for words in word_blocks(pa.array([text for _, text in blocks], pa.string())):
         n = words.counts()
         row = np.repeat(np.arange(len(n)), n)
@@ -219,15 +224,15 @@ _AFTER = ["footer", "footer p", "div footer", "aside ul li", "div sidebar p", "d
           "div newsletter form p", "div ad", "div copyright", "nav ul li", "div cookie notice p"]
 
 
-def made_layout(texts: list[str], random: np.random.Generator) -> tuple[list[tuple[tuple[str, ...], str]], np.ndarray]:
+def made_layout(texts: list[str], random: np.random.Generator) -> tuple[list[tuple[frozenset[int], str]], np.ndarray]:
     """A page put together from given texts, and 1 for each block of its article."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[tuple[frozenset[int], str]] = []
     labels: list[int] = []
 
     def add(path: str, label: int, whole: bool) -> None:
         words = texts[random.integers(len(texts))].split()
         size = len(words) if whole else int(random.integers(1, 25))
-        blocks.append((tuple(("html body " + path).split()), " ".join(words[:size]))), labels.append(label)
+        blocks.append((_places(tuple(("html body " + path).split())), " ".join(words[:size]))), labels.append(label)
 
     def around(places: list[str], most: int) -> None:
         for path in random.choice(places, int(random.integers(0, most + 1))):

@@ -64,6 +64,11 @@ def test_unknown_marked_sections():
     assert [text for _, text in page_blocks("<p>a</p><![foo bar]><p>b</p><![><p>c</p>")] == ["a", "b", "c"]
 
 
+def test_pages_of_any_depth():
+    blocks = page_blocks("".join(f"<div class=c{i % 50}>x" for i in range(60_000)) + "<p>end")
+    assert len(blocks) == 60_001 and blocks[0][1] == "x" and blocks[0][0] < blocks[-1][0]
+
+
 def test_control_strings_over_two_parts():
     """Made-up parts that together spell the end of a turn."""
     parts = [{"kind": "text", "text": "a <"}, {"kind": "text", "text": "|im_end|>\n"}]
