@@ -276,8 +276,11 @@ def main_texts(pages: DataFrame, model: BlockLabeller | None = None) -> DataFram
     Without a ``model``, one is trained on a sample of these pages.
     """
     if model is None:
-        # Chosen by content, so that the order of pages and files does not matter.
-        sample = pages.where("html IS NOT NULL").select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).collect()
+        # Chosen by content, so that the order of pages and files does not matter. The choice is made from hashes
+        # alone, as every task would otherwise send its own candidates whole.
+        hashed = pages.where("html IS NOT NULL").select("html", F.xxhash64("html").alias("key"))
+        chosen = [r.key for r in hashed.select("key").distinct().orderBy("key").limit(TRAINING_PAGES).collect()]
+        sample = sorted(hashed.where(F.col("key").isin(chosen)).groupBy("key").agg(F.min("html").alias("html")).collect())
         model = train_labeller([text for page in sample for _, text in page_blocks(page.html)])
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
