@@ -18,7 +18,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, PolynomialExpansion, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -98,6 +98,16 @@ def few_partitions(train: DataFrame, rows_each: int = 20_000) -> DataFrame:
     return train.coalesce(max(1, train.count() // rows_each))
 
 
+def saved(model: Model, path: str) -> Model:
+    """Saves a fitted model and returns the one read back, which can score rows in any session.
+
+    A model fresh from training holds its training summary, and with it the session. Spark sends the model to every task,
+    which fails as soon as anything in the session was observed while it was written.
+    """
+    model.write().overwrite().save(path)
+    return type(model).load(path)
+
+
 def logistic_pipeline() -> Pipeline:
     """Physician one-hot over train values (unknown or null → all zeros), scaled measures, logistic."""
     indexer = StringIndexer(inputCol="Physician", outputCol="__phys_idx", handleInvalid="keep",
@@ -112,8 +122,8 @@ def logistic_pipeline() -> Pipeline:
 
 def diabetes_logistic_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     data = logistic_inputs(spark, root).withColumn("label", F.col(LABEL).cast("double")).cache()
-    model = logistic_pipeline().fit(data.where(F.col("split") == "train"))
-    model.write().overwrite().save(f"{out or run_dir(spark, 'logistic_model')}/model")
+    fitted = logistic_pipeline().fit(data.where(F.col("split") == "train"))
+    model = saved(fitted, f"{out or run_dir(spark, 'logistic_model')}/model")
     scored = model.transform(data).select("split", "label", _p1().alias("p1"))
     return prediction_scores(scored)
 

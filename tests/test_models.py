@@ -6,9 +6,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lakeworks.plans import models
+from lakeworks.plans.patients import PATIENTS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,19 @@ def test_svm_and_mlp_report_laws(spark, sf):
         assert 0 <= r.on_margin <= r.n
 
 
+@pytest.mark.parametrize("train", [models.diabetes_logistic_model])
+def test_models_score_after_something_was_observed(spark, tmp_path, train):
+    # Measurements and names are made up for this test.
+    rng = np.random.default_rng(1)
+    rows = [(i, *(int(v) for v in rng.integers(20, 90, 5)), float(rng.normal(30, 5)), float(rng.random()), int(rng.integers(21, 70)),
+             int(rng.random() < 0.4)) for i in range(200)]
+    spark.createDataFrame(rows, PATIENTS_SCHEMA).write.parquet(f"{tmp_path}/patients.parquet")
+    spark.createDataFrame([(i, f"Doctor {i % 3}") for i in range(200)], "PatientID bigint, Physician string").write.parquet(f"{tmp_path}/doctors.parquet")
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3 and train(spark, str(tmp_path)).count() > 0
+
+
 def test_sweep_sizes_and_losses(spark, sf):
     rows = sorted(models.diabetes_model_sweep(spark, sf).collect())
     assert [r.degree for r in rows] == [1, 2, 3, 4, 5]
