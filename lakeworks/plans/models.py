@@ -158,7 +158,7 @@ def diabetes_linear_svm(spark: SparkSession, root: str) -> DataFrame:
     train = data.where(F.col("split") == "train")
     n_train = train.count()
     svm = LinearSVC(regParam=1.0 / max(n_train, 1), maxIter=500, tol=1e-8, standardization=False)
-    model = svm.fit(train)
+    model = saved(svm.fit(train), run_dir(spark, "linear_svm"))
     scored = model.transform(data).select(
         "split", "label", vector_to_array("rawPrediction")[1].alias("f"))
     y = F.when(F.col("label") == 1, 1.0).otherwise(-1.0)
