@@ -217,7 +217,7 @@ def diabetes_model_sweep(spark: SparkSession, root: str, degrees: Sequence[int]
         train = x.where(F.col("split") == "train")
         model = LogisticRegression(regParam=0.0, maxIter=SWEEP_ITERATIONS, tol=1e-6).fit(few_partitions(train))
         warn_unless_converged(model.summary.totalIterations, SWEEP_ITERATIONS, f"the fit of degree {d}")
-        scored = model.transform(x).select("split", "label", _p1().alias("p1"))
+        scored = saved(model, run_dir(spark, "sweep_model")).transform(x).select("split", "label", _p1().alias("p1"))
         per_split = prediction_scores(scored, loss=mean_cross_entropy(scored))
         results.append(per_split.agg(
             F.lit(d).cast("int").alias("degree"), F.lit(comb(8 + d, d) - 1).cast("bigint").alias("n_features"),

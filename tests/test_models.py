@@ -53,7 +53,8 @@ def test_svm_and_mlp_report_laws(spark, sf):
         assert 0 <= r.on_margin <= r.n
 
 
-@pytest.mark.parametrize("train", [models.diabetes_logistic_model, models.diabetes_linear_svm])
+@pytest.mark.parametrize("train", [models.diabetes_logistic_model, models.diabetes_linear_svm,
+                                   lambda spark, root: models.diabetes_model_sweep(spark, root, degrees=[1])])
 def test_models_score_after_something_was_observed(spark, tmp_path, train):
     # Measurements and names are made up for this test.
     rng = np.random.default_rng(1)

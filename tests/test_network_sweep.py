@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from lakeworks.plans.models import train_relu_network, with_split
+from lakeworks.plans.models import saved, train_relu_network, with_split
 from lakeworks.plans.network_sweep import network_settings_sweep, sweep_networks
 from lakeworks.plans.patients import feature_vectors, read_patients
 
@@ -21,12 +21,12 @@ def test_side_by_side_equals_alone(spark, sf):
         assert np.allclose(alone[-1][1:], (row.loss_end, row.test_loss), rtol=1e-9)
 
 
-def test_settings_of_the_sweep(spark, data_root):
+def test_settings_of_the_sweep(spark, data_root, tmp_path):
     found = network_settings_sweep(spark, f"{data_root}/sf0.1").collect()
     assert {(r.depth, r.width): r.n_parameters for r in found} == {(1, 12): 121, (1, 100): 1001, (2, 12): 277, (2, 100): 11101}
     assert len(found) == 8 and all(r.loss_end < r.loss_start and 0 < r.test_f1 < 1 for r in found)
     data = with_split(feature_vectors(read_patients(spark, f"{data_root}/sf0.1"))).withColumn("x", array_to_vector("features"))
-    fitted = LogisticRegression(featuresCol="x").fit(data.where("split = 'train'")).transform(data.where("split = 'test'"))
+    fitted = saved(LogisticRegression(featuresCol="x").fit(data.where("split = 'train'")), str(tmp_path / "model")).transform(data.where("split = 'test'"))
     p = vector_to_array("probability")[F.col("label").cast("int")]
     assert min(r.test_loss for r in found) <= fitted.agg(F.avg(-F.log(p))).first()[0] + 0.01
 
