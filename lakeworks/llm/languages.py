@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.storage import in_small_batches
+from lakeworks.session import in_small_batches
 
 TRAINING_TEXTS = 8_000
 WORDS, GRAMS, LONGEST = 50_000, 50_000, 4

@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.components import connected_components
-from lakeworks.llm.storage import in_small_batches, stored
+from lakeworks.llm.storage import stored
 from lakeworks.llm.word_arrays import Words, mix, range_hashes, word_blocks
+from lakeworks.session import in_small_batches
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 4

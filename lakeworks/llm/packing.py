@@ -30,8 +30,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.llm.storage import in_small_batches, stored
+from lakeworks.llm.storage import stored
 from lakeworks.llm.word_arrays import Words, word_blocks
+from lakeworks.session import in_small_batches
 
 SIZE, END_ID = 2048, 0
 TOKENIZER = "word_bpe_49k.json"

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.session import run_dir
 
-BATCH_BYTES = 4 << 20
-
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder below the shared one and returns the table read back."""
@@ -22,15 +20,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Lets Spark hand rows with texts to Python by a few megabytes at a time, in this session from now on.
-
-    Spark and Python both hold a batch, and its results, in every running task. Returns ``rows``.
-    """
-    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return rows
-
-
 def with_versions(docs: DataFrame) -> DataFrame:
     """Adds ``version``: 0, or a number from 1 for each different text where rows with different texts share a ``doc_id``.
 
