@@ -234,6 +234,7 @@ def diabetes_model_sweep(spark: SparkSession, root: str, degrees: Sequence[int]
 # Training ends at its tolerance or at these limits; reaching a limit gives a warning.
 NETWORK_ITERATIONS, SWEEP_ITERATIONS = 500, 300
 GRAD_BLOCK = 1 << 16
+ROWS_AT_ONCE = 1 << 11  # their activations stay in the processor's cache
 
 
 def init_relu_network(sizes: Sequence[int], seed: int) -> list[np.ndarray]:
@@ -256,7 +257,7 @@ def _forward_backward(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, wa
         h = np.maximum(z, 0.0) if i < n_layers - 1 else z
         acts.append(h)
     logit = acts[-1][:, 0]
-    loss = float(np.sum(np.logaddexp(0.0, logit) - y * logit))
+    loss = float(np.sum(np.logaddexp(0.0, logit) - y * logit, dtype=np.float64))
     if not want_grad:
         return loss, None
     grads = [None] * len(params)
@@ -269,9 +270,9 @@ def _forward_backward(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, wa
     return loss, grads
 
 
-def _step_pass(params_b, n_params: int):
+def _step_pass(params_b, n_params: int, precision: type):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        params = params_b.value
+        params = [p.astype(precision) for p in params_b.value]
         total = np.zeros(n_params)
         loss = {"train": 0.0, "test": 0.0}
         count = {"train": 0, "test": 0}
@@ -280,13 +281,14 @@ def _step_pass(params_b, n_params: int):
                 part = b[b["split"] == side]
                 if not len(part):
                     continue
-                x = np.stack(part["features"].to_numpy()).astype(np.float64)
-                y = part["label"].to_numpy(dtype=np.float64)
-                lsum, g = _forward_backward(params, x, y, side == "train")
-                loss[side] += lsum
+                x = np.stack(part["features"].to_numpy()).astype(precision)
+                y = part["label"].to_numpy(dtype=precision)
+                for i in range(0, len(x), ROWS_AT_ONCE):
+                    lsum, g = _forward_backward(params, x[i:i + ROWS_AT_ONCE], y[i:i + ROWS_AT_ONCE], side == "train")
+                    loss[side] += lsum
+                    if g is not None:
+                        total += np.concatenate([a.ravel() for a in g])
                 count[side] += len(part)
-                if g is not None:
-                    total += np.concatenate([a.ravel() for a in g])
         blocks = range(0, n_params, GRAD_BLOCK)
         yield pd.DataFrame({
             "block": list(range(len(blocks))) + [-1, -2],
@@ -297,12 +299,13 @@ def _step_pass(params_b, n_params: int):
 
 
 def train_relu_network(data: DataFrame, hidden: Sequence[int], steps: int, lr: float = 1e-3,
-                       seed: int = SEED) -> list[tuple[int, float, float]]:
+                       seed: int = SEED, precision: type = np.float64) -> list[tuple[int, float, float]]:
     """Full-batch Adam steps; returns (step, train_loss, valid_loss) after every step.
 
     Each Spark pass evaluates both losses at the current weights and the train gradient, so pass
     k + 1 reports the losses after step k. Gradients are summed per block of ``GRAD_BLOCK`` weights
     (one row per task and block) as they arrive, so memory does not grow with the number of tasks.
+    Tasks compute each batch of rows in ``precision``; sums over batches and the weights are always 64-bit.
     """
     spark = data.sparkSession
     n_in = len(data.select("features").first()[0])
@@ -315,7 +318,7 @@ def train_relu_network(data: DataFrame, hidden: Sequence[int], steps: int, lr: f
     history = []
     for k in range(steps + 1):
         pb = spark.sparkContext.broadcast(params)
-        parts = data.mapInPandas(_step_pass(pb, n_params), "block int, values array<double>")
+        parts = data.mapInPandas(_step_pass(pb, n_params, precision), "block int, values array<double>")
         summed = parts.groupBy("block").agg(Summarizer.sum(array_to_vector("values")).alias("values"))
         rows = {r["block"]: r["values"].toArray() for r in summed.collect()}
         pb.unpersist()
@@ -344,7 +347,7 @@ def diabetes_relu_network(spark: SparkSession, root: str, steps: int = 30) -> Da
     n = max(spark.sparkContext.defaultParallelism, v.rdd.getNumPartitions())
     v = v.repartition(n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hist = train_relu_network(v, [250] * 6, steps)
+        hist = train_relu_network(v, [250] * 6, steps, precision=np.float32)
     finally:
         v.unpersist()
     rows = [(int(s), float(a), float(b)) for s, a, b in hist]

@@ -83,6 +83,14 @@ def test_relu_network_history(spark, sf):
     assert rows[-1].train_loss < rows[0].train_loss
 
 
+def test_relu_network_in_32_bits_follows_64_bits(spark):
+    rng = np.random.default_rng(2)
+    rows = [("test" if i % 4 == 0 else "train", rng.random(3).tolist(), int(rng.random() < 0.5)) for i in range(120)]
+    data = spark.createDataFrame(rows, "split string, features array<double>, label int")
+    short, full = (models.train_relu_network(data, [6, 6], 5, precision=p) for p in (np.float32, np.float64))
+    assert short != full and np.allclose(short, full, rtol=1e-5)
+
+
 def test_relu_gradient_matches_finite_differences():
     rng = np.random.default_rng(3)
     params = models.init_relu_network([4, 5, 3, 1], seed=5)
