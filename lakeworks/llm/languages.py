@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from lakeworks.session import in_small_batches
 TRAINING_TEXTS = 8_000
 WORDS, GRAMS, LONGEST = 50_000, 50_000, 4
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[a-zß-öø-ÿ]+(?:[^\W\d_]+)?|[^\W\d_]+")  # letters; common ones first, which match faster
 _REMEMBERED = 200_000
 
 
@@ -45,7 +45,7 @@ class LanguageModel:
 
 
 class _WordScores(dict):
-    """Maps a word to its row of scores; the rows of unknown words are made when first met."""
+    """Maps words to their rows of scores; the rows of unknown words are made when first met."""
 
     def __init__(self, model: LanguageModel):
         super().__init__(model.words)
@@ -53,20 +53,36 @@ class _WordScores(dict):
         self.table = np.concatenate([model.weights, np.zeros((1024, len(model.languages)))])
         self.used = len(model.weights)
 
-    def __missing__(self, word: str) -> int:
-        if self.used == len(self.table):
+    def rows(self, words: list[str]) -> np.ndarray:
+        found = np.fromiter(map(self.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        unknown = np.flatnonzero(found < 0).tolist()
+        if unknown:
+            self._learn(list(dict.fromkeys(words[i] for i in unknown)))
+            found[unknown] = [self[words[i]] for i in unknown]
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        """Gives each word the mean of its n-grams of the greatest length that is known at all, or zeros."""
+        grams, counts = [], []
+        get = self.model.grams.get
+        for word in words:
+            marked = f"^{word}$"
+            for n in range(min(LONGEST, len(marked)), 0, -1):
+                known = [row for i in range(len(marked) - n + 1) if (row := get(marked[i:i + n])) is not None]
+                if known:
+                    break
+            grams += known
+            counts.append(len(known))
+        end = self.used + len(words)
+        while end > len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[self.used] = self._backed_off(f"^{word}$")
-        self[word] = self.used
-        self.used += 1
-        return self.used - 1
-
-    def _backed_off(self, marked: str) -> np.ndarray | float:
-        for n in range(LONGEST, 0, -1):
-            known = [row for i in range(len(marked) - n + 1) if (row := self.model.grams.get(marked[i:i + n])) is not None]
-            if known:
-                return self.model.weights[known].mean(axis=0)
-        return 0.0
+        if grams:
+            size, weights = np.array(counts), self.model.weights[grams]
+            own = np.repeat(np.arange(len(words)), size)
+            for language, column in enumerate(weights.T):
+                self.table[self.used:end, language] = np.bincount(own, column, len(words)) / np.maximum(size, 1)
+        self.update(zip(words, range(self.used, end)))
+        self.used = end
 
 
 def _log_frequencies(counts: DataFrame, item: str, most: int, languages: list[str]) -> tuple[list[str], np.ndarray]:
@@ -117,7 +133,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if not model.languages or not any(map(str.isalpha, chain.from_iterable(words))):
                     found.append((UNKNOWN, 0.0))
                     continue
-                rows = np.fromiter(map(scores.__getitem__, words), dtype=np.int64, count=len(words))
+                rows = scores.rows(words)
                 sums = scores.table[rows].sum(axis=0)
                 best = int(np.argmax(sums))
                 found.append((model.languages[best], float(1 / np.exp(sums - sums[best]).sum())))

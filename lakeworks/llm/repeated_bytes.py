@@ -41,14 +41,13 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in text_buffers(batch.column("text")):
             n = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
-            row = np.repeat(np.arange(len(n)), n)
-            starts = offsets[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            if not len(starts):
+            until = np.cumsum(n)
+            if not n.any():
                 continue
-            at = np.arange(len(data) - GRAM + 1)
-            grams = mix(range_hashes(_BYTE_VALUES[0][data], at, at + GRAM, _MULTIPLIERS[0]))
+            starts = np.arange(until[-1]) + np.repeat(offsets[:-1] - until + n, n)
+            grams = mix(range_hashes(_BYTE_VALUES[0][data], slice(len(data) - GRAM + 1), slice(GRAM, None), _MULTIPLIERS[0]))
             first, count, anchor = anchored_runs(grams, starts, LENGTH - GRAM + 1)
-            own, start = row[first], starts[first]
+            own, start = np.searchsorted(until, first, side="right"), starts[first]
             take = pa.array(own + rows.start)
             yield pa.RecordBatch.from_arrays([
                 pa.array(grams[anchor].view(np.int64)), batch.column("doc_id").take(take), batch.column("version").take(take),

@@ -28,10 +28,11 @@ _MULTIPLIERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values, so that every output bit depends on every input bit."""
     x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> np.uint64(27))
-    x = x * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _POWERS: dict[int, np.ndarray] = {}
@@ -55,8 +56,11 @@ def inverse(base: np.uint64) -> np.uint64:
     return np.uint64(pow(int(base), -1, 1 << 64))
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64) -> np.ndarray:
-    """Rabin-Karp hashes of values[start:end] for many ranges, from one running polynomial sum."""
+def range_hashes(values: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice, base: np.uint64) -> np.ndarray:
+    """Rabin-Karp hashes of values[start:end] for many ranges, from one running polynomial sum.
+
+    Neighbouring starts and ends can be given as slices of all positions, which takes less time.
+    """
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers(base, len(values)), out=total[1:])
     back = powers(inverse(base), len(values) + 1)

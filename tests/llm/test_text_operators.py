@@ -260,3 +260,14 @@ def test_main_text_of_pages(spark):
     found = page_text.main_texts(spark.createDataFrame([(1, page), (2, None), (3, "")], "page_id long, html string"), page_text.train_labeller(texts))
     assert {r.row.page_id: r.text for r in found.collect()} == {
         1: "A&B title\nFirst paragraph of the story goes on for a while.\nSecond one é with more words in it.", 2: "", 3: ""}
+
+
+def test_unknown_words_back_off_to_their_longest_known_grams():
+    # Made-up weights: two languages, one known word and a few grams.
+    grams = {g: i + 1 for i, g in enumerate(["^abc", "abc$", "bc", "c", "z$"])}
+    model = languages.LanguageModel(["x", "y"], {"known": 0}, grams, np.random.default_rng(1).random((6, 2)))
+    scores = languages._WordScores(model)
+    words = ["known", "abc", "bcq", "abc", "zz", "q", "cc", "known"]
+    expected = [model.weights[rows].mean(axis=0) if rows else [0, 0] for rows in ([0], [1, 2], [3], [1, 2], [5], [], [4, 4], [0])]
+    assert np.array_equal(scores.table[scores.rows(words)], expected)
+    assert scores.used == len(model.weights) + 5
