@@ -91,13 +91,13 @@ def _period(df: DataFrame, first: str, last: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lake load
 
-def write_lake(spark: SparkSession, clean: DataFrame, path: str, table: str | None = None,
+def write_lake(spark: SparkSession, records: DataFrame, path: str, table: str | None = None,
                observed: tuple[Observation, list[Column]] | None = None) -> DataFrame:
-    """Writes the lake partitioned by file year and month (overwrite), registers it, reads it back.
+    """Writes the distinct records partitioned by file year and month (overwrite), registers the lake, reads it back.
 
     The read-back declares the schema so the partition columns stay bigint. ``observed`` counts what is written.
     """
-    sink_parquet(clean, path, partition_by=PARTITION_COLUMNS, observed=observed)
+    sink_parquet(records, path, partition_by=PARTITION_COLUMNS, observed=observed, distinct=True)
     if table:
         db = table.split(".")[0] if "." in table else None
         if db:
@@ -110,7 +110,7 @@ def arrivals_lake_load(spark: SparkSession, root: str, out: str | None = None,
                        table: str = "lake.arrivals") -> DataFrame:
     """Raw records → typed, distinct rows → Parquet partitioned by i94yr, i94mon → catalog table."""
     path = out or run_dir(spark, "arrivals_lake")
-    back = write_lake(spark, arrivals(spark, root), path, table)
+    back = write_lake(spark, convert_records(read_raw_arrivals(spark, root)), path, table)
     return back.select(*RAW_COLUMNS)
 
 
@@ -120,7 +120,7 @@ def lake_row_count_check(spark: SparkSession, root: str, out: str | None = None)
     The distinct rows are counted while they are written, so the records are converted only once.
     """
     raw, written = read_raw_arrivals(spark, root), Observation()
-    stored = write_lake(spark, clean_records(raw), out or run_dir(spark, "arrivals_lake_rows"),
+    stored = write_lake(spark, convert_records(raw), out or run_dir(spark, "arrivals_lake_rows"),
                         observed=(written, [F.count(F.lit(1)).alias("rows")]))
     src = raw.agg(F.count(F.lit(1)).alias("source_rows"), F.lit(written.get["rows"]).cast("bigint").alias("distinct_rows"))
     return (src.crossJoin(stored.agg(F.count(F.lit(1)).alias("stored_rows")))
@@ -130,7 +130,7 @@ def lake_row_count_check(spark: SparkSession, root: str, out: str | None = None)
 def lake_null_count_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-column null counts, taken while the lake is written and again after reading it back."""
     written = Observation()
-    stored = write_lake(spark, arrivals(spark, root), out or run_dir(spark, "arrivals_lake_nulls"),
+    stored = write_lake(spark, convert_records(read_raw_arrivals(spark, root)), out or run_dir(spark, "arrivals_lake_nulls"),
                         observed=(written, [F.count_if(F.col(c).isNull()).alias(c) for c in RAW_COLUMNS]))
     src = spark.createDataFrame([(c, written.get[c]) for c in RAW_COLUMNS], "column_name string, source_nulls bigint")
     dst = agg.missing_profile(stored.select(*RAW_COLUMNS)).select("column_name", F.col("nulls").alias("stored_nulls"))

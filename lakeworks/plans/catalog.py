@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.operators.tables import catalog_list, table_ddl
-from lakeworks.plans.arrivals import arrivals, write_lake
+from lakeworks.plans.arrivals import arrivals, convert_records, read_raw_arrivals, write_lake
 from lakeworks.plans.labels import code_entries, country_codes, port_codes, read_label_texts
 from lakeworks.session import run_dir
 
@@ -20,7 +20,7 @@ def ensure_lake_tables(spark: SparkSession, root: str, db: str = LAKE_DB) -> Non
     """Creates ``db`` and its ``arrivals``, ``country_codes`` and ``port_codes`` tables if missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     if not spark.catalog.tableExists(f"{db}.arrivals"):
-        write_lake(spark, arrivals(spark, root), run_dir(spark, "lake_arrivals"), f"{db}.arrivals")
+        write_lake(spark, convert_records(read_raw_arrivals(spark, root)), run_dir(spark, "lake_arrivals"), f"{db}.arrivals")
     for name, build in (("country_codes", country_codes), ("port_codes", port_codes)):
         if not spark.catalog.tableExists(f"{db}.{name}"):
             path = run_dir(spark, f"lake_{name}")

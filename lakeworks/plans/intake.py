@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.plans.arrivals import LAKE_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA, clean_records
+from lakeworks.plans.arrivals import LAKE_SCHEMA, PARTITION_COLUMNS, RAW_SCHEMA, convert_records
 from lakeworks.sources.bookmarks import FILE_SCHEMA, Bookmark
 from lakeworks.sources.files import sink_parquet
 from lakeworks.sources.inventory import path_in_inventory
@@ -29,7 +29,7 @@ def take_in(spark: SparkSession, landing: str, lake: str, ledger: str) -> DataFr
     files = book.new_files(landing).collect()
     if files:
         raw = spark.read.schema(RAW_SCHEMA).parquet(*[f.path for f in files])
-        sink_parquet(clean_records(raw), lake, partition_by=PARTITION_COLUMNS, replace_partitions=True)
+        sink_parquet(convert_records(raw), lake, partition_by=PARTITION_COLUMNS, replace_partitions=True, distinct=True)
         book.enter(_checked(raw, spark.read.schema(LAKE_SCHEMA).parquet(lake), spark.createDataFrame(files, FILE_SCHEMA)), book.next_run())
     return book.files()
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.plans.arrivals import (CONVERTED_ARRIVALS_SQL, LAKE_SCHEMA, PARTITION_COLUMNS, RAW_COLUMNS, arrivals,
-                                      write_lake)
+                                      convert_records, read_raw_arrivals, write_lake)
 from lakeworks.plans.labels import COUNTRY_CODES_SQL, PORT_CODES_SQL, country_table, port_table, read_label_texts
 from lakeworks.session import run_dir
 
@@ -141,7 +141,7 @@ def lake_month_replace(spark: SparkSession, root: str, out: str | None = None) -
     """Loads the lake, then replaces file month 2016-04 by a corrected file that holds arrivals by air only."""
     path = out or run_dir(spark, "arrivals_lake_months")
     records = arrivals(spark, root)
-    write_lake(spark, records, path)
+    write_lake(spark, convert_records(read_raw_arrivals(spark, root)), path)
     replace_month(spark, records.where("i94yr = 2016 AND i94mon = 4 AND i94mode = 1"), path, 2016, 4)
     return spark.read.schema(LAKE_SCHEMA).parquet(path).select(*RAW_COLUMNS)
 

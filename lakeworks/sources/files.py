@@ -13,9 +13,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def dealt_out(df: DataFrame, partition_by: Sequence[str], partitions: int | None = None, distinct: bool = False) -> DataFrame:
+    """The rows in ranges of the partition keys and a hash of the whole row; ``distinct`` keeps one of equal rows.
+
+    Equal rows fall into one range, so they are found without another shuffle.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    rows = df.withColumn("__spread", spread).repartitionByRange(n, *partition_by, "__spread")
+    return (rows.dropDuplicates() if distinct else rows).drop("__spread")
+
+
 def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
                  partitions: int | None = None, observed: tuple[Observation, Sequence[Column]] | None = None,
-                 replace_partitions: bool = False) -> str:
+                 replace_partitions: bool = False, distinct: bool = False) -> str:
     """Writes Parquet, partitioned or flat.
 
     For a partitioned write the rows are first range-partitioned on the partition keys followed by
@@ -26,12 +37,12 @@ def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mod
     ``observed`` takes an observation and the aggregates to fill it with while the rows are written. They are taken
     after the rows are dealt out, as a range partition first reads its input once to find its bounds.
     ``replace_partitions`` overwrites only the partition values among the rows and leaves all others.
+    ``distinct`` writes equal rows once.
     """
-    w = df
     if partition_by:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
-        w = df.withColumn("__spread", spread).repartitionByRange(n, *partition_by, "__spread").drop("__spread")
+        w = dealt_out(df, partition_by, partitions, distinct)
+    else:
+        w = df.dropDuplicates() if distinct else df
     if observed:
         w = w.observe(observed[0], *observed[1])
     writer = w.write.mode(mode)

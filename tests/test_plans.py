@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.relational import filter_date_range
 from lakeworks.plans import arrivals, audio, bayes, pages, patients, quotes, scoring, songs
+from lakeworks.sources.files import dealt_out, sink_parquet
 from lakeworks.testing import compare
 
 PLANS = {
@@ -78,3 +79,14 @@ def test_fact_ids_cover_one_to_n_for_any_partition_count(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert fact.where(F.col("song_id").isNull()).count() == 0
+
+
+def test_partitioned_write_drops_repeats_in_its_one_shuffle(spark, tmp_path):
+    # Made-up rows; every third one comes three times.
+    rows = [(i % 5 if i % 7 else None, f"v{i}" if i % 2 else None, i) for i in range(60) for _ in range(3 if i % 3 == 0 else 1)]
+    made = spark.createDataFrame(rows, "month int, text string, n int")
+    plan = _plan(dealt_out(made, ["month"], distinct=True))
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+    for keys in (["month"], []):
+        sink_parquet(made, str(tmp_path / f"out{len(keys)}"), partition_by=keys, distinct=True)
+        assert sorted(r.n for r in spark.read.parquet(str(tmp_path / f"out{len(keys)}")).collect()) == list(range(60))
