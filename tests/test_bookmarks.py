@@ -20,7 +20,8 @@ def test_inventory_equals_the_files(spark, tmp_path):
     found = file_inventory(spark, str(tmp_path)).collect()
     assert sorted(r.size_bytes for r in found) == [1, 2, 3]
     assert sorted(r.path.rsplit("/", 1)[1].replace("%20", " ") for r in found) == [p.name for p in shown]
-    assert sorted(round(r.modified_at.timestamp(), 3) for r in found) == sorted(round(p.stat().st_mtime, 3) for p in shown)
+    # Spark gives whole milliseconds, cut off and not rounded.
+    assert sorted(round(r.modified_at.timestamp() * 1000) for r in found) == sorted(p.stat().st_mtime_ns // 1_000_000 for p in shown)
 
 
 def test_price_files_are_loaded_once(spark, odd, tmp_path):
