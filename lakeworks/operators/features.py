@@ -10,6 +10,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +77,31 @@ def polynomial_expand(cols: Sequence[str], degree: int) -> Column:
     return F.array(*terms)
 
 
+def monomials(x: np.ndarray, degree: int) -> np.ndarray:
+    """The constant 1 and all monomials up to ``degree`` of a block of rows, one per row of the result.
+
+    After the constant they have the order of :func:`monomial_indices`, so a lower degree has the first ones of a higher.
+    """
+    inputs = np.ascontiguousarray(x.T)
+    # found[i]: the monomials of one degree in which input i is the first
+    found, out = [column[None] for column in inputs], [np.ones((1, len(x)))]
+    for d in range(degree):
+        if d:
+            found = [column * np.concatenate(found[i:]) for i, column in enumerate(inputs)]
+        out += found
+    return np.concatenate(out)
+
+
+def monomial_factors(n_inputs: int, degree: int) -> tuple[int, int, np.ndarray]:
+    """Splits monomials up to ``degree`` into two factors of about half of it each.
+
+    Returns the largest degrees of the factors, and for each monomial its place in the table of all pairs of factors.
+    """
+    low, high = degree // 2, degree - degree // 2
+    at = {terms: i for i, terms in enumerate([(), *monomial_indices(n_inputs, high)])}
+    return low, high, np.array([at[terms[high:]] * len(at) + at[terms[:high]] for terms in [(), *monomial_indices(n_inputs, degree)]])
+
+
 def one_hot(df: DataFrame, col: str, name: str = "onehot") -> DataFrame:
     """Adds an array<int> code over the distinct values of ``col`` sorted by code point.
 

@@ -4,7 +4,7 @@ deep ReLU network trained by full-batch steps.
 Every model is fitted on the train side of the patient-id split and evaluated on both sides.
 Scalers and categories are fitted on the train rows only (a one-row statistics frame broadcast to
 every task). MLlib trains the logistic, network and SVM models with distributed gradient
-aggregation. The deep ReLU network is trained the same way by hand: every step broadcasts the
+aggregation. The degree sweep sums losses and gradients in NumPy tasks. The deep ReLU network is trained the same way by hand: every step broadcasts the
 weights, each task computes the gradient of its rows with NumPy, the per-task gradients are summed
 in Spark block by block, and the driver applies the update to the (fixed-size) weights.
 """
@@ -12,22 +12,24 @@ in Spark block by block, and the driver applies the update to the (fixed-size) w
 from __future__ import annotations
 
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import OneHotEncoder, PolynomialExpansion, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators import features as feat
-from lakeworks.operators import linalg
+from lakeworks.operators import linalg, training
 from lakeworks.operators.relational import mesh_grid
 from lakeworks.plans.patients import LABEL, MEASURES, feature_vectors, patient_roster_merge, read_patients
 from lakeworks.session import run_dir
@@ -205,28 +207,88 @@ def mean_cross_entropy(scored: DataFrame, eps: float = 1e-15) -> Column:
     return -F.avg(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
 
 
+class Polynomial:
+    """A polynomial of all inputs. Its terms are products of two factors, so that blocks of rows take matrix products
+    of two short lists of monomials and never the long one."""
+
+    def __init__(self, n_inputs: int, degree: int, weights: np.ndarray):
+        self.low, self.high, self.places = feat.monomial_factors(n_inputs, degree)
+        self.table = np.zeros((comb(n_inputs + self.low, self.low), comb(n_inputs + self.high, self.high)))
+        self.table.flat[self.places] = weights
+
+    def values(self, x: np.ndarray) -> np.ndarray:
+        return np.sum(feat.monomials(x, self.low) * (self.table @ feat.monomials(x, self.high)), axis=0)
+
+    def logistic_sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The cross-entropy of the rows and its gradient for each pair of factors."""
+        low, high = feat.monomials(x, self.low), feat.monomials(x, self.high)
+        z = np.sum(low * (self.table @ high), axis=0)
+        return np.append(np.sum(np.logaddexp(0.0, z) - y * z), (low * (_sigmoid(z) - y)) @ high.T)
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * z)
+
+
+def fit_monomials(blocks: RDD, products: np.ndarray, degree: int, start: np.ndarray) -> tuple[np.ndarray, int]:
+    """Weights of an unpenalised logistic regression on all monomials up to ``degree``, and the steps it took.
+
+    Monomials of inputs between 0 and 1 are nearly dependent, which takes descent hundreds of steps. So it runs on
+    independent combinations of them, found from the ``products`` of all pairs, summed over the train rows.
+    """
+    size, rows = comb(len(MEASURES) + degree, degree), max(products[0, 0], 1.0)
+    curvature = products[:size, :size] / (4 * rows)  # the loss curves no more than this anywhere
+    root = np.linalg.cholesky(curvature + 1e-12 * np.trace(curvature) * np.eye(size))
+    back = np.linalg.inv(root)
+
+    def loss(combined: np.ndarray) -> tuple[float, np.ndarray]:
+        terms = Polynomial(len(MEASURES), degree, combined @ back)
+        sums = training.total(blocks, lambda x, y, test: None if test else terms.logistic_sums(x, y), TERMS_AT_ONCE) / rows
+        return sums[0], back @ sums[1:][terms.places]
+
+    found, steps = training.minimised(loss, np.pad(start, (0, size - len(start))) @ root, 1e-6, SWEEP_ITERATIONS)
+    return found @ back, steps
+
+
+def with_probability(data: DataFrame, probability: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``split``, ``label`` and ``p1``, which ``probability`` finds for a block of ``features``."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                p1 = np.concatenate([probability(x[i:i + training.ROWS_AT_ONCE]) for i in range(0, len(x), training.ROWS_AT_ONCE)])
+                yield pa.RecordBatch.from_arrays([batch.column("split"), batch.column("label"), pa.array(p1, pa.float64())], names=["split", "label", "p1"])
+
+    return data.select("split", "label", "features").mapInArrow(score, "split string, label double, p1 double")
+
+
 def diabetes_model_sweep(spark: SparkSession, root: str, degrees: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
-    """Monomials of degree 1 … d of the scaled measures (MLlib's expansion, the same set of terms as
-    the polynomial features query in another order), then an unpenalised logistic fit per degree."""
-    base = sweep_inputs(spark, root).cache()
-    scaled = [f"{c}_s" for c in MEASURES]
-    results = []
-    for d in degrees:
-        x = PolynomialExpansion(degree=d, inputCol="__x", outputCol="features").transform(
-            base.select("split", "label", array_to_vector(F.array(*scaled)).alias("__x")))
-        train = x.where(F.col("split") == "train")
-        model = LogisticRegression(regParam=0.0, maxIter=SWEEP_ITERATIONS, tol=1e-6).fit(few_partitions(train))
-        warn_unless_converged(model.summary.totalIterations, SWEEP_ITERATIONS, f"the fit of degree {d}")
-        scored = saved(model, run_dir(spark, "sweep_model")).transform(x).select("split", "label", _p1().alias("p1"))
-        per_split = prediction_scores(scored, loss=mean_cross_entropy(scored))
-        results.append(per_split.agg(
-            F.lit(d).cast("int").alias("degree"), F.lit(comb(8 + d, d) - 1).cast("bigint").alias("n_features"),
-            F.max(F.when(F.col("split") == "train", F.col("loss"))).alias("train_loss"),
-            F.max(F.when(F.col("split") == "test", F.col("f1"))).alias("test_f1")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    """Monomials of degree 1 … d of the scaled measures (the same set of terms as the polynomial features query
+    in another order), then an unpenalised logistic fit per degree, which starts from the fit before it.
+
+    Tasks expand the rows anew in every pass, as all terms of all rows take over a hundred times the room of the measures.
+    """
+    base = sweep_inputs(spark, root).select("split", "label", F.array(*[f"{c}_s" for c in MEASURES]).alias("features")).cache()
+    blocks, top = training.packed_rows(base), max(degrees)
+    results, weights = [], np.zeros(1)
+    try:
+        def products(x: np.ndarray, y: np.ndarray, test: bool) -> np.ndarray | None:
+            terms = None if test else feat.monomials(x, top)
+            return None if test else terms @ terms.T
+
+        pairs = training.total(blocks, products, depth=2)
+        for d in sorted(degrees):
+            weights, steps = fit_monomials(blocks, pairs, d, weights)
+            warn_unless_converged(steps, SWEEP_ITERATIONS, f"the fit of degree {d}")
+            scored = with_probability(base, lambda x, fit=Polynomial(len(MEASURES), d, weights): _sigmoid(fit.values(x)))
+            per_split = prediction_scores(scored, loss=mean_cross_entropy(scored))
+            results.append(per_split.agg(
+                F.lit(d).cast("int").alias("degree"), F.lit(comb(8 + d, d) - 1).cast("bigint").alias("n_features"),
+                F.max(F.when(F.col("split") == "train", F.col("loss"))).alias("train_loss"),
+                F.max(F.when(F.col("split") == "test", F.col("f1"))).alias("test_f1")))
+    finally:
+        blocks.unpersist()
+    return reduce(DataFrame.unionByName, results)
 
 
 # ---------------------------------------------------------------- deep ReLU network, full-batch steps
@@ -234,6 +296,7 @@ def diabetes_model_sweep(spark: SparkSession, root: str, degrees: Sequence[int]
 # Training ends at its tolerance or at these limits; reaching a limit gives a warning.
 NETWORK_ITERATIONS, SWEEP_ITERATIONS = 500, 300
 GRAD_BLOCK = 1 << 16
+TERMS_AT_ONCE = 1 << 9  # rows whose monomials stay in the processor's cache
 ROWS_AT_ONCE = 1 << 11  # their activations stay in the processor's cache
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from lakeworks.operators import features
 from lakeworks.plans import models
 from lakeworks.plans.patients import PATIENTS_SCHEMA
 
@@ -76,6 +78,25 @@ def test_sweep_sizes_and_losses(spark, sf):
     assert rows[-1].train_loss <= rows[0].train_loss + 1e-6
 
 
+def test_fits_of_many_terms_reach_their_tolerance(spark, sf):
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        row = models.diabetes_model_sweep(spark, sf, degrees=[3]).first()
+    assert row.degree == 3 and row.n_features == 164
+
+
+def test_polynomial_is_the_sum_of_its_terms():
+    rng = np.random.default_rng(4)
+    x, y = rng.random((6, 3)), np.array([0.0, 1, 1, 0, 1, 0])
+    for degree in range(1, 6):
+        terms = np.array([[np.prod(row[list(t)]) for row in x] for t in [(), *features.monomial_indices(3, degree)]])
+        weights = rng.normal(size=len(terms))
+        fit = models.Polynomial(3, degree, weights)
+        assert np.allclose(features.monomials(x, degree), terms) and np.allclose(fit.values(x), weights @ terms)
+        gradient = fit.logistic_sums(x, y)[1:][fit.places]
+        assert np.allclose(gradient, terms @ (1 / (1 + np.exp(-weights @ terms)) - y))
+
+
 def test_relu_network_history(spark, sf):
     rows = sorted(models.diabetes_relu_network(spark, sf).collect())
     assert [r.step for r in rows] == list(range(1, 31))
