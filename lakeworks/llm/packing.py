@@ -21,7 +21,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,7 +38,9 @@ SIZE, END_ID = 2048, 0
 TOKENIZER = "word_bpe_49k.json"
 BLOCK_BYTES = 1 << 21
 #: The memory of words starts anew beyond this size; each word takes so many bytes besides its letters.
-KNOWN_BYTES, WORD_BYTES, AT_ONCE = 1 << 27, 200, 1024
+KNOWN_BYTES, WORD_BYTES, AT_ONCE = 1 << 27, 200, 64
+#: Stands between words that are tokenized together; a control character that texts hardly ever hold.
+MARK = "\x7f"
 PIECES_TYPE = "doc_id long, piece int, start long, length long, ids binary"
 #: Patterns enter the fit by groups, with so many gradient steps after each, while they still explain this share of a count.
 FIT_GROUPS, FIT_GROUP, FIT_STEPS, LEAST_GAIN = 30, 256, 120, 0.1
@@ -53,12 +55,31 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
+        mark = self.encoded(MARK)
+        self.mark = mark[0] if len(mark) == 1 else None
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.flat, self.bounds, self.bytes = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64), 0
 
+    def encoded(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+
+    def coded(self, words: list[bytes]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all words, one after another, and how many each word has.
+
+        A call of the tokenizer takes longer than most words do, so one call gets them all, with marks between them.
+        Where the ids hold more marks than were set, or fewer, the words are tokenized one by one.
+        """
+        if self.mark is not None:
+            ids = self.encoded(f" {MARK} ".encode().join(words).decode())
+            at = (ids == self.mark).nonzero()[0].tolist()
+            if len(at) == len(words) - 1:
+                return ids[ids != self.mark], [end - start - 1 for start, end in pairwise([-1, *at, len(ids)])]
+        alone = [self.encoded(w.decode()) for w in words]
+        return np.concatenate(alone), [len(ids) for ids in alone]
+
     def ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and where those of each word start and end in it."""
         if self.bytes > KNOWN_BYTES:
@@ -66,9 +87,9 @@ class WordTokenizer:
         new = [w for w in words if w not in self.known]
         flat, sizes = [self.flat], []
         for at in range(0, len(new), AT_ONCE):  # the tokenizer's own results take far more memory than the ids
-            coded = [c.ids for c in self.tokenizer.encode_batch_fast([w.decode() for w in new[at:at + AT_ONCE]], add_special_tokens=False)]
-            sizes += map(len, coded)
-            flat.append(np.array(list(chain.from_iterable(coded)), dtype=np.uint32))
+            coded, own = self.coded(new[at:at + AT_ONCE])
+            flat.append(coded)
+            sizes += own
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.bytes += sum(map(len, new)) + WORD_BYTES * len(new)
         self.flat = np.concatenate(flat)

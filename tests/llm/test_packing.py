@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from lakeworks.llm.packing import TOKENIZER, packed, packed_documents, packing_plan, token_pieces, token_sequences
+from lakeworks.llm.packing import TOKENIZER, WordTokenizer, packed, packed_documents, packing_plan, token_pieces, token_sequences
 
 
 def best_fit(lengths: list[int], size: int) -> int:
@@ -54,6 +54,20 @@ def test_ids_are_those_of_whole_texts(spark, content, whole_ids):
         assert np.frombuffer(b"".join(row.ids for row in rows), "<u4").tolist() == whole_ids(text)
 
 
+def test_words_share_calls_of_the_tokenizer(content, whole_ids):
+    """The words are made up; some hold the mark that is set between words."""
+    words = [f"{a}{b} ".encode() for a in ("Re", "don't", "é", "7", "<|endoftext|>") for b in range(60)]
+    marked = [b"\x7f ", b"a\x7fb\n", b"\x7f\x7f", b"plain "]
+    own, calls = WordTokenizer(content), []
+    encoded = own.encoded
+    own.encoded = lambda text: calls.append(text) or encoded(text)
+    for some, most in ((words, len(words) // 50), (marked, len(marked) + 1)):
+        calls.clear()
+        ids, start, end = own.ids(some)
+        assert [ids[a:b].tolist() for a, b in zip(start, end)] == [whole_ids(w.decode())[:-1] for w in some]
+        assert len(calls) <= most
+
+
 @pytest.mark.parametrize("lengths, most", [
     ([], 0), ([1] * 130, 3), ([64] * 5, 5), ([40] * 7, 7), ([32] * 9, 5), ([50, 14, 50, 14, 30, 34, 1], 4), (list(range(1, 65)) * 20, 651)])
 def test_plans_use_each_document_once(lengths, most):
