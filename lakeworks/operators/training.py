@@ -15,7 +15,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_AT_ONCE = 1 << 11  # their activations stay in the processor's cache
+ROWS_AT_ONCE = 1 << 9  # their activations stay in the processor's cache
 #: Steps that shape the next direction, and steps over whose average loss the last one must still improve.
 KEPT_STEPS, WATCHED_STEPS = 10, 20
 

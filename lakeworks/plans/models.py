@@ -3,8 +3,8 @@ deep ReLU network trained by full-batch steps.
 
 Every model is fitted on the train side of the patient-id split and evaluated on both sides.
 Scalers and categories are fitted on the train rows only (a one-row statistics frame broadcast to
-every task). MLlib trains the logistic, network and SVM models with distributed gradient
-aggregation. The degree sweep sums losses and gradients in NumPy tasks. The deep ReLU network is trained the same way by hand: every step broadcasts the
+every task). MLlib trains the logistic and SVM models with distributed gradient
+aggregation. The sigmoid network and the degree sweep sum losses and gradients in NumPy tasks. The deep ReLU network is trained the same way by hand: every step broadcasts the
 weights, each task computes the gradient of its rows with NumPy, the per-task gradients are summed
 in Spark block by block, and the driver applies the update to the (fixed-size) weights.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from math import comb
 
 import numpy as np
@@ -21,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Model, Pipeline
-from pyspark.ml.classification import LinearSVC, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -95,11 +96,6 @@ def warn_unless_converged(iterations: int, limit: int, what: str) -> None:
         warnings.warn(f"{what} stopped after {iterations} iterations before reaching its tolerance", stacklevel=2)
 
 
-def few_partitions(train: DataFrame, rows_each: int = 20_000) -> DataFrame:
-    """Partitions of at least ``rows_each`` rows: every iteration is a Spark job, whose cost is its number of tasks."""
-    return train.coalesce(max(1, train.count() // rows_each))
-
-
 def saved(model: Model, path: str) -> Model:
     """Saves a fitted model and returns the one read back, which can score rows in any session.
 
@@ -133,19 +129,64 @@ def diabetes_logistic_model(spark: SparkSession, root: str, out: str | None = No
 # ---------------------------------------------------------------- sigmoid network on feature vectors
 
 
-def vector_inputs(spark: SparkSession, root: str) -> DataFrame:
-    v = with_split(feature_vectors(read_patients(spark, root)))
-    return v.select("PatientID", "split", array_to_vector("features").alias("features"),
-                    F.col("label").cast("double").alias("label"))
+def sigmoid_layers(weights: np.ndarray, layers: Sequence[int], precision: type = np.float64) -> list[np.ndarray]:
+    """The weights of each layer, with its biases as their last row."""
+    sizes = [(a + 1) * b for a, b in pairwise(layers)]
+    return [part.reshape(-1, b).astype(precision) for part, b in zip(np.split(weights, np.cumsum(sizes)[:-1]), layers[1:])]
+
+
+def sigmoid_margins(params: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """By how much the output of class 1 exceeds that of class 0, and the inputs of every layer."""
+    inputs = [x]
+    for w in params:
+        z = inputs[-1] @ w[:-1]
+        z += w[-1]
+        inputs.append(z if w is params[-1] else _sigmoid(z))
+    out = inputs.pop()
+    return out[:, 1] - out[:, 0], inputs
+
+
+def sigmoid_sums(params: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The number of rows, their cross-entropy and its gradient for all weights."""
+    margin, inputs = sigmoid_margins(params, x)
+    slope = _sigmoid(margin) - y
+    delta, parts = np.column_stack([-slope, slope]), []
+    for w, h in zip(reversed(params), reversed(inputs)):
+        parts += [delta.sum(axis=0), (h.T @ delta).ravel()]
+        if h is not x:
+            delta = delta @ w[:-1].T
+            delta *= h
+            delta *= 1 - h
+    return np.concatenate([[len(x), np.sum(np.logaddexp(0, margin) - y * margin, dtype=np.float64)], *reversed(parts)])
+
+
+def fit_sigmoid_network(data: DataFrame, layers: Sequence[int], precision: type = np.float64) -> tuple[np.ndarray, int]:
+    """Weights of a network with sigmoid units and a two-class output, fitted to the train rows, and the steps it took.
+
+    Tasks compute batches of rows in ``precision``; sums over batches and the weights are always 64-bit.
+    """
+    rng = np.random.default_rng(SEED)
+    start = np.concatenate([rng.uniform(-2.4 / a, 2.4 / a, (a + 1) * b) for a, b in pairwise(layers)])
+    blocks = training.packed_rows(data.where(F.col("split") == "train"), precision)
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        params = sigmoid_layers(weights, layers, precision)
+        sums = np.zeros(len(start) + 2) + training.total(blocks, lambda x, y, test: sigmoid_sums(params, x, y))
+        return sums[1] / max(sums[0], 1), sums[2:] / max(sums[0], 1)
+
+    try:
+        return training.minimised(loss, start, 1e-5, NETWORK_ITERATIONS)
+    finally:
+        blocks.unpersist()
 
 
 def diabetes_mlp_model(spark: SparkSession, root: str) -> DataFrame:
-    data = vector_inputs(spark, root).cache()
-    mlp = MultilayerPerceptronClassifier(layers=[8, 100, 100, 2], maxIter=NETWORK_ITERATIONS, seed=SEED, blockSize=128,
-                                         solver="l-bfgs", tol=1e-5)
-    model = mlp.fit(few_partitions(data.where(F.col("split") == "train")))
-    warn_unless_converged(model.summary().totalIterations, NETWORK_ITERATIONS, "the sigmoid network")
-    scored = model.transform(data).select("split", "label", _p1().alias("p1"))
+    data = with_split(feature_vectors(read_patients(spark, root))).select("split", "label", "features").cache()
+    layers = [8, 100, 100, 2]
+    weights, steps = fit_sigmoid_network(data, layers, np.float32)
+    warn_unless_converged(steps, NETWORK_ITERATIONS, "the sigmoid network")
+    params = sigmoid_layers(weights, layers)
+    scored = with_probability(data.withColumn("label", F.col("label").cast("double")), lambda x: _sigmoid(sigmoid_margins(params, x)[0]))
     return prediction_scores(scored).select("split", "n", "accuracy", "precision", "recall", "f1")
 
 
@@ -316,8 +357,10 @@ def _forward_backward(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, wa
     h = x
     n_layers = len(params) // 2
     for i in range(n_layers):
-        z = h @ params[2 * i] + params[2 * i + 1]
-        h = np.maximum(z, 0.0) if i < n_layers - 1 else z
+        h = h @ params[2 * i]
+        h += params[2 * i + 1]
+        if i < n_layers - 1:
+            np.maximum(h, 0.0, out=h)
         acts.append(h)
     logit = acts[-1][:, 0]
     loss = float(np.sum(np.logaddexp(0.0, logit) - y * logit, dtype=np.float64))
@@ -329,7 +372,8 @@ def _forward_backward(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, wa
         grads[2 * i] = acts[i].T @ delta
         grads[2 * i + 1] = delta.sum(axis=0)
         if i:
-            delta = (delta @ params[2 * i].T) * (acts[i] > 0)
+            delta = delta @ params[2 * i].T
+            delta *= acts[i] > 0
     return loss, grads
 
 

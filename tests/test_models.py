@@ -129,6 +129,28 @@ def test_relu_gradient_matches_finite_differences():
         assert math.isclose(grads[i][idx], (up - down) / (2 * h), rel_tol=1e-4, abs_tol=1e-7)
 
 
+def test_sigmoid_gradient_matches_finite_differences():
+    rng = np.random.default_rng(6)
+    layers, x, y = [3, 5, 4, 2], rng.normal(size=(9, 3)), (rng.random(9) > 0.5).astype(float)
+    weights = rng.normal(size=4 * 5 + 6 * 4 + 5 * 2)
+    sums = models.sigmoid_sums(models.sigmoid_layers(weights, layers), x, y)
+    assert sums[0] == 9 and len(sums) == len(weights) + 2
+    for i in range(len(weights)):
+        move = 1e-6 * (np.arange(len(weights)) == i)
+        up, down = (models.sigmoid_sums(models.sigmoid_layers(w, layers), x, y)[1] for w in (weights + move, weights - move))
+        assert math.isclose(sums[2 + i], (up - down) / 2e-6, rel_tol=1e-4, abs_tol=1e-6)
+
+
+def test_sigmoid_network_learns_what_no_line_divides(spark):
+    """Class 1 lies in two opposite corners; test rows have the opposite labels and must not be learned from."""
+    rng = np.random.default_rng(7)
+    rows = [(side, x.tolist(), int((x[0] > 0) == (x[1] > 0)) ^ (side == "test")) for side in ("train", "test") for x in rng.uniform(-2, 2, (300, 2))]
+    data = spark.createDataFrame(rows, "split string, features array<double>, label int")
+    weights, steps = models.fit_sigmoid_network(data, [2, 8, 8, 2], np.float32)
+    margin, _ = models.sigmoid_margins(models.sigmoid_layers(weights, [2, 8, 8, 2]), np.array([x for _, x, _ in rows[:300]]))
+    assert steps > 0 and np.mean((margin > 0) == [label for _, _, label in rows[:300]]) > 0.95
+
+
 def test_svm_boundary_is_near_the_optimum(spark, sf):
     rows = models.read_patients(spark, sf).where("BMI IS NOT NULL").select("PlasmaGlucose", "BMI", "Diabetic").toPandas().to_numpy(float)
     x, y = rows[:, :2], np.where(rows[:, 2] == 1, 1.0, -1.0)
