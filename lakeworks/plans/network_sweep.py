@@ -1,24 +1,22 @@
 """Networks of different depth, width and learning rate, trained side by side on one split.
 
 All settings share every pass over the data: a step sends the weights of all networks, each task adds up the gradients
-and losses of its rows for all of them, and Spark sums these per network. So a sweep takes as many Spark jobs as
+and losses of its rows for all of them, and Spark sums these over the tasks. Test rows only take part in the last pass. So a sweep takes as many Spark jobs as
 one network has steps, and the rows are prepared and cached once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators import training
 from lakeworks.plans.models import SEED, _forward_backward, init_relu_network, with_split
 from lakeworks.plans.patients import feature_vectors, read_patients
 
@@ -54,59 +52,51 @@ class Fit:
         self.params = [p - part.reshape(p.shape) for p, part in zip(self.params, parts)]
 
 
-def _figures(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, test: np.ndarray) -> np.ndarray:
-    """The figures of a block of rows and the gradient of its train rows."""
-    loss, gradient = _forward_backward(params, x[~test], y[~test], True)
-    test_loss, _ = _forward_backward(params, x[test], y[test], False)
-    h = x[test]
+def _figures(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, test: bool) -> np.ndarray:
+    """The figures of some rows of one side, and the gradient if they are train rows."""
+    loss, gradient = _forward_backward(params, x, y, not test)
+    if not test:
+        return np.concatenate([[len(x), loss, 0, 0, 0, 0], *(g.ravel() for g in gradient)])
+    h = x
     for i in range(0, len(params), 2):
         h = (np.maximum(h, 0.0) if i else h) @ params[i] + params[i + 1]
     positive = h[:, 0] > 0
-    figures = [len(x) - test.sum(), loss, test.sum(), test_loss, (positive & (y[test] == 1)).sum(), positive.sum() + y[test].sum()]
-    return np.concatenate([figures, *(g.ravel() for g in gradient)])
+    figures = [0, 0, len(x), loss, (positive & (y == 1)).sum(), positive.sum() + y.sum(dtype=np.float64)]
+    return np.concatenate([figures, np.zeros(sum(p.size for p in params))])
 
 
-def _pass(data: DataFrame, fits: Sequence[Fit]) -> list[np.ndarray]:
+def _pass(blocks: RDD, fits: Sequence[Fit], precision: type, tested: bool) -> list[np.ndarray]:
     """One pass over the data: for each network its figures and the gradient of all train rows."""
-    weights = data.sparkSession.sparkContext.broadcast([fit.params for fit in fits])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = None
-        for batch in batches:
-            if batch.num_rows:
-                x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
-                y, test = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "test"))
-                found = [_figures(params, x, y, test) for params in weights.value]
-                totals = found if totals is None else [a + b for a, b in zip(totals, found)]
-        if totals is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(totals)), pa.int32()), pa.array([t.tolist() for t in totals])], names=["fit", "figures"])
-
-    parts = data.mapInArrow(add, "fit int, figures array<double>")
-    summed = parts.groupBy("fit").agg(Summarizer.sum(array_to_vector("figures")).alias("figures")).orderBy("fit").collect()
-    weights.unpersist()
-    return [row.figures.toArray() for row in summed]
-
-
-def sweep_networks(data: DataFrame, settings: Sequence[tuple[int, int, float]], steps: int = STEPS, seed: int = SEED) -> DataFrame:
+    networks = [[p.astype(precision) for p in fit.params] for fit in fits]
+    sizes = [len(FIGURES) + fit.size() for fit in fits]
+
+    def figures(x: np.ndarray, y: np.ndarray, test: bool) -> np.ndarray | None:
+        return np.concatenate([_figures(params, x, y, test) for params in networks]) if tested or not test else None
+
+    return np.split(np.zeros(sum(sizes)) + training.total(blocks, figures), np.cumsum(sizes)[:-1])
+
+
+def sweep_networks(data: DataFrame, settings: Sequence[tuple[int, int, float]], steps: int = STEPS, seed: int = SEED,
+                   precision: type = np.float64) -> DataFrame:
     """Trains a ReLU network for each (depth, width, rate) by full steps over the train rows, and scores it on the test rows.
 
     Takes ``features`` (array<double>), ``label`` (0 or 1) and ``split`` (train or test). Without rows there are no results.
+    Tasks compute batches of rows in ``precision``; sums over batches and the weights are always 64-bit.
     """
     spark = data.sparkSession
     first = data.select(F.size("features")).first()
     if first is None:
         return spark.createDataFrame([], SWEEP_SCHEMA)
     fits = [Fit(depth, width, rate, init_relu_network([first[0], *[width] * depth, 1], seed)) for depth, width, rate in settings]
-    rows = data.select("features", F.col("label").cast("double").alias("label"), (F.col("split") == "test").alias("test"))
-    rows = rows.repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = training.packed_rows(data, precision)
     try:
-        found = start = _pass(rows, fits)
-        for _ in range(steps):
+        found = start = _pass(blocks, fits, precision, tested=not steps)
+        for step in range(1, steps + 1):
             for fit, figures in zip(fits, found):
                 fit.move(figures[len(FIGURES):] / max(figures[0], 1.0))
-            found = _pass(rows, fits)
+            found = _pass(blocks, fits, precision, tested=step == steps)
     finally:
-        rows.unpersist()
+        blocks.unpersist()
     out = []
     for fit, before, figures in zip(fits, start, found):
         train_rows, loss, test_rows, test_loss, hits, positives = figures[:len(FIGURES)].tolist()
@@ -118,4 +108,4 @@ def sweep_networks(data: DataFrame, settings: Sequence[tuple[int, int, float]],
 def network_settings_sweep(spark: SparkSession, root: str, steps: int = STEPS) -> DataFrame:
     """Compares all settings on the patients' prepared features."""
     data = with_split(feature_vectors(read_patients(spark, root)))
-    return sweep_networks(data, list(product(DEPTHS, WIDTHS, RATES)), steps)
+    return sweep_networks(data, list(product(DEPTHS, WIDTHS, RATES)), steps, precision=np.float32)

@@ -21,6 +21,14 @@ def test_side_by_side_equals_alone(spark, sf):
         assert np.allclose(alone[-1][1:], (row.loss_end, row.test_loss), rtol=1e-9)
 
 
+def test_sweep_in_32_bits_follows_64_bits(spark):
+    rng = np.random.default_rng(4)
+    rows = [(rng.random(3).tolist(), int(rng.random() < 0.5), "train" if i % 4 else "test") for i in range(120)]
+    data = spark.createDataFrame(rows, "features array<double>, label int, split string")
+    short, full = ([row[:7] for row in sweep_networks(data, [(1, 6, 0.01), (2, 5, 0.01)], 5, precision=p).collect()] for p in (np.float32, np.float64))
+    assert short != full and np.allclose(short, full, rtol=1e-5)
+
+
 def test_settings_of_the_sweep(spark, data_root, tmp_path):
     found = network_settings_sweep(spark, f"{data_root}/sf0.1").collect()
     assert {(r.depth, r.width): r.n_parameters for r in found} == {(1, 12): 121, (1, 100): 1001, (2, 12): 277, (2, 100): 11101}
